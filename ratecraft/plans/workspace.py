@@ -81,6 +81,19 @@ class Workspace:
             h.update(probe._fingerprint(p).encode())
         return cls(spark, f"{probe.root}/ratecraft/{kind}-{h.hexdigest()[:20]}")
 
+    @classmethod
+    def for_paths(cls, spark: SparkSession, kind: str, inputs: Sequence[str]) -> Workspace:
+        """Workspace keyed by input locations only, for tables that grow as inputs grow
+        (logs, current tables, stream state)."""
+        h = hashlib.sha1()
+        h.update(CODE_DIGEST.encode())
+        h.update(kind.encode())
+        probe = cls(spark, checkpoint_root(spark))
+        for p in inputs:
+            fs, path = probe._fs(p)
+            h.update(fs.makeQualified(path).toString().encode())
+        return cls(spark, f"{probe.root}/ratecraft/{kind}-{h.hexdigest()[:20]}")
+
     def _fs(self, path: str):
         p = self._Path(path)
         return p.getFileSystem(self._conf), p
@@ -109,6 +122,24 @@ class Workspace:
                 return a
         return None
 
+    def children(self, name: str) -> list[str]:
+        """Names of the stages directly under ``name`` (such as ``name/epoch=...``)."""
+        fs, p = self._fs(self.path(name))
+        if not fs.exists(p):
+            return []
+        return sorted(
+            f"{name}/{s.getPath().getName()}" for s in fs.listStatus(p) if s.isDirectory()
+        )
+
+    def finished_children(self, name: str) -> list[str]:
+        """Finished attempt paths of the stages under ``name``, in name order."""
+        out = []
+        for child in self.children(name):
+            done = self.finished(child)
+            if done is not None:
+                out.append(done)
+        return out
+
     def read(self, name: str) -> DataFrame:
         done = self.finished(name)
         if done is None:
