@@ -37,12 +37,16 @@ def cold_flag_name(key: str) -> str:
 def rating_row_key(
     user: str = "userId", movie: str = "movieId", rating: str = "rating", ts: str = "timestamp"
 ) -> Column:
-    """``userId:movieId:rating:timestamp``, integers in decimal, rating with one decimal."""
+    """``userId:movieId:rating:timestamp``, integers in decimal, rating with one decimal.
+
+    The rating is rounded half up to one decimal through a decimal cast, which
+    writes 4.0 and 3.5 like ``%.1f`` without per-row string formatting.
+    """
     return F.concat_ws(
         ":",
         F.col(user).cast("string"),
         F.col(movie).cast("string"),
-        F.format_string("%.1f", F.col(rating)),
+        F.round(F.col(rating), 1).cast("decimal(38,1)").cast("string"),
         F.col(ts).cast("string"),
     )
 
@@ -75,15 +79,22 @@ def warm_split(
     salt: str = "outer",
     holdout_fold: str = "validation",
     rest_fold: str = "edx",
+    materialise=lambda name, df: df,
 ) -> DataFrame:
     """Every input row once, with ``side``, the ``cold_*`` flags and ``fold``.
 
     ``side`` is holdout for sampled candidates and rest otherwise; the cold
     flags are NULL on the rest side.  ``fold`` is ``holdout_fold`` for warm
     candidates and ``rest_fold`` for the rest and the returned cold rows.
+
+    The flagged sample is read four times (three key sets and the
+    candidates); ``materialise`` can write it once so those reads are plain
+    scans instead of re-running the sample.
     """
     cols = facts.columns
-    flagged = stratified_sample(facts, target, row_key, fraction, seed, salt, flag="_holdout")
+    flagged = materialise(
+        "flags", stratified_sample(facts, target, row_key, fraction, seed, salt, flag="_holdout")
+    )
     candidates = flagged.filter(F.col("_holdout")).drop("_holdout")
     rest = flagged.filter(~F.col("_holdout")).drop("_holdout")
     flags = [cold_flag_name(k) for k in warm_keys]

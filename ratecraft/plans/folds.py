@@ -3,12 +3,14 @@
 The plan, stage by stage (each stage is written once, see ``Workspace``):
 
 ``quarantine``  rows or lines that fail validation, with the reason.
+``facts``       valid rating facts: the four columns and the UTC day.
+``outer_flags`` the stratified sample of the facts (read four times below).
 ``outer``       valid rating facts (four columns and the UTC day) split by
                 the warm stratified rule, salt ``outer``, into edx and
                 validation.  Splitting runs on these narrow rows; the
                 catalogue is not needed to decide a fold.
 ``inner``       edx split again with salt ``inner`` (bands recomputed on edx)
-                into train and test.
+                into train and test, after its own ``inner_flags`` sample.
 ``folds``       all rows with title, genres and calendar keys, partitioned
                 by ``fold`` so later jobs read one fold by partition pruning.
 
@@ -74,17 +76,29 @@ def narrow_facts(valid: DataFrame) -> DataFrame:
     )
 
 
-def outer_split(facts: DataFrame) -> DataFrame:
+def spread(df: DataFrame) -> DataFrame:
+    """Round-robin a scan that has fewer partitions than the cluster has cores.
+
+    Large inputs come in many files and are left alone; a table stored as
+    one small file would otherwise run every later pass in a single task.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < cores:
+        return df.repartition(cores)
+    return df
+
+
+def outer_split(facts: DataFrame, materialise=lambda name, df: df) -> DataFrame:
     return warm_split(
         facts, rating_row_key(), "rating", WARM_KEYS, FRACTION, SEED, OUTER_SALT,
-        holdout_fold="validation", rest_fold="edx",
+        holdout_fold="validation", rest_fold="edx", materialise=materialise,
     )
 
 
-def inner_split(edx: DataFrame) -> DataFrame:
+def inner_split(edx: DataFrame, materialise=lambda name, df: df) -> DataFrame:
     return warm_split(
         edx, rating_row_key(), "rating", WARM_KEYS, FRACTION, SEED, INNER_SALT,
-        holdout_fold="test", rest_fold="train",
+        holdout_fold="test", rest_fold="train", materialise=materialise,
     )
 
 
@@ -98,10 +112,17 @@ def build_folds(
     ``valid`` gives the valid typed rating rows (userId, movieId, rating,
     timestamp); ``catalogue`` one row per movieId with title and genres.
     """
-    outer = ws.stage("outer", lambda: outer_split(narrow_facts(valid())))
+    facts = ws.stage("facts", lambda: spread(narrow_facts(valid())))
+
+    def keep(prefix):
+        return lambda name, df: ws.stage(f"{prefix}_{name}", lambda: df)
+
+    outer = ws.stage("outer", lambda: outer_split(facts, keep("outer")))
     inner = ws.stage(
         "inner",
-        lambda: inner_split(outer.filter(F.col("fold") == "edx").select(*FACT_COLUMNS)),
+        lambda: inner_split(
+            outer.filter(F.col("fold") == "edx").select(*FACT_COLUMNS), keep("inner")
+        ),
     )
 
     def enriched():
