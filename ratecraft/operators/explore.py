@@ -9,6 +9,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import NumericType
 
+from ratecraft.operators import quantiles
+
 QUARTILES = (0.25, 0.5, 0.75)
 
 # Distinct counts below this are recounted exactly after the sketch.
@@ -81,41 +83,58 @@ def summary_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     """One row per column: kind, n, nulls, and min / quartiles / mean / max for numbers.
 
     Quartiles interpolate linearly between order statistics (1, 2, 3, 4 gives
-    1.75, 2.5, 3.25).  Everything comes from one aggregate pass.
+    1.75, 2.5, 3.25).  One aggregate gives counts, extremes, means and a
+    distinct-count sketch; columns with few distinct values get their exact
+    quartiles from one more aggregate, near-unique columns by the bracketing
+    search of :mod:`ratecraft.operators.quantiles`, which holds no column in
+    memory.
     """
     columns = list(columns or df.columns)
+    numeric = [c for c in columns if _numeric(df, c)]
     aggs = [F.count(F.lit(1)).alias("_n")]
     for i, c in enumerate(columns):
         x = F.col(c)
         aggs.append(F.count_if(x.isNull()).alias(f"nl{i}"))
-        if _numeric(df, c):
+        if c in numeric:
             v = x.cast("double")
             aggs += [
                 F.min(v).alias(f"mn{i}"),
-                F.percentile(v, list(QUARTILES)).alias(f"q{i}"),
                 F.avg(v).alias(f"av{i}"),
                 F.max(v).alias(f"mx{i}"),
+                F.approx_count_distinct(v, 0.05).alias(f"d{i}"),
             ]
-    one = df.agg(*aggs)
+    head = df.agg(*aggs).first()
+    few = [c for c in numeric if head[f"d{columns.index(c)}"] <= quantiles.IN_MEMORY_DISTINCT]
+    quart: dict[str, list] = {}
+    if few:
+        row = df.agg(
+            *[F.percentile(F.col(c).cast("double"), list(QUARTILES)).alias(c) for c in few]
+        ).first()
+        quart.update({c: list(row[c]) if row[c] is not None else [None] * 3 for c in few})
+    for c in numeric:
+        if c not in quart:
+            quart[c] = quantiles.exact_quantiles(df, c, QUARTILES)
     rows = []
     for i, c in enumerate(columns):
-        num = _numeric(df, c)
-        null = F.lit(None).cast("double")
+        num = c in numeric
+        stats = (
+            [head[f"mn{i}"], *quart[c][:1], quart[c][1], head[f"av{i}"], quart[c][2], head[f"mx{i}"]]
+            if num
+            else [None] * 6
+        )
         rows.append(
             F.struct(
                 F.lit(c).alias("column_name"),
                 F.lit("numeric" if num else "character").alias("kind"),
-                F.col("_n").alias("n"),
-                F.col(f"nl{i}").cast("long").alias("nulls"),
-                (F.col(f"mn{i}") if num else null).alias("min"),
-                (F.get(F.col(f"q{i}"), 0) if num else null).alias("q1"),
-                (F.get(F.col(f"q{i}"), 1) if num else null).alias("median"),
-                (F.col(f"av{i}") if num else null).alias("mean"),
-                (F.get(F.col(f"q{i}"), 2) if num else null).alias("q3"),
-                (F.col(f"mx{i}") if num else null).alias("max"),
+                F.lit(head["_n"]).cast("long").alias("n"),
+                F.lit(head[f"nl{i}"]).cast("long").alias("nulls"),
+                *[
+                    F.lit(val).cast("double").alias(name)
+                    for name, val in zip(("min", "q1", "median", "mean", "q3", "max"), stats)
+                ],
             )
         )
-    return one.select(F.inline(F.array(*rows)))
+    return one_row(df).select(F.inline(F.array(*rows)))
 
 
 def approx_summary_stats(
