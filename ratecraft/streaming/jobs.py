@@ -17,7 +17,7 @@ from __future__ import annotations
 
 from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.calendar import day_key
@@ -44,12 +44,13 @@ class EpochSink:
         return self.ws.spark.read.parquet(*paths) if paths else None
 
     def latest(self, keys: Sequence[str]) -> DataFrame | None:
-        """The last emitted row of every key."""
+        """The last emitted row of every key (a partial aggregate, no per-key sort)."""
         rows = self.rows()
         if rows is None:
             return None
-        w = Window.partitionBy(*keys).orderBy(F.desc("_epoch"))
-        return rows.withColumn("_r", F.row_number().over(w)).filter("_r = 1").drop("_r", "_epoch")
+        values = [c for c in rows.columns if c not in keys and c != "_epoch"]
+        last = F.max_by(F.struct(*values), F.col("_epoch")).alias("_last")
+        return rows.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{c}") for c in values])
 
 
 def run_stream(
