@@ -11,7 +11,11 @@ from pyspark.sql import functions as F
 
 from compare import differences, duckdb_over
 from ratecraft.plans import export_jobs, forest_jobs, model_jobs, profile_jobs, split_jobs
-from ratecraft.plans.sql_checks import DISTINCT_COUNTS_SQL, PREPARE_FOLDS_FROM_LINES_SQL
+from ratecraft.plans.sql_checks import (
+    DISTINCT_COUNTS_SQL,
+    LINE_QUARANTINE_SQL,
+    PREPARE_FOLDS_FROM_LINES_SQL,
+)
 from ratecraft.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
 
 
@@ -97,6 +101,10 @@ def test_archive_folds_equal_line_folds_of_the_extracted_members(spark, small):
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{folder}/{name}.parquet')")
     got = export_jobs.prepare_folds_from_archives(spark, small)
     assert differences(got, PREPARE_FOLDS_FROM_LINES_SQL, con) == []
+    bad = export_jobs.archive_quarantine(spark, small).select(
+        F.col("path").alias("file_name"), "line_no", "value", "reason"
+    )
+    assert differences(bad, LINE_QUARANTINE_SQL, con) == []
     inventory = {r.path: r for r in export_jobs.archive_inventory(spark, small).collect()}
     counts = lines.groupBy("path", "member").count().collect()
     for r in counts:
