@@ -11,8 +11,6 @@ tables from it.
 
 from __future__ import annotations
 
-import math
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +18,12 @@ from ratecraft.operators.validate import rating_quarantine, valid_ratings
 from ratecraft.plans.folds import FoldSet, build_folds
 from ratecraft.plans.models import FittedModels, fit_models
 from ratecraft.plans.workspace import Workspace
-from ratecraft.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER, extract_archives
+from ratecraft.sources.archives import (
+    MOVIES_MEMBER,
+    RATINGS_MEMBER,
+    archive_batches,
+    extract_archives,
+)
 from ratecraft.sources.lines import (
     cast_movies,
     classify_rating_lines,
@@ -29,11 +32,6 @@ from ratecraft.sources.lines import (
 )
 from ratecraft.sources.tables import read_table, table_path
 
-# Archives are extracted in groups of about this many (by path hash), each
-# group written as its own stage, so a rerun after a stop opens no archive
-# of a finished group again.
-ARCHIVES_PER_GROUP = 500
-
 
 def typed_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return Workspace.for_inputs(
@@ -97,23 +95,18 @@ def archives_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return Workspace.for_inputs(spark, "archives", [table_path(data_dir, "archives")])
 
 
-def extracted_archives(spark: SparkSession, data_dir: str, archives: DataFrame | None = None,
-                       groups: int | None = None) -> DataFrame:
-    """Lines and inventory rows of every archive, extracted group by group."""
+def extracted_archives(spark: SparkSession, data_dir: str,
+                       archives: DataFrame | None = None) -> DataFrame:
+    """Lines and inventory rows of every archive, written once as one stage.
+
+    One job opens every archive once, each task the archives of its own scan
+    split, so the listing's bytes are read a single time however many
+    archives there are; a lost task reopens only its own archives.
+    """
     ws = archives_workspace(spark, data_dir)
     src = archives if archives is not None else read_table(spark, data_dir, "archives")
-    if groups is None:
-        # counting paths reads no archive content (column pruning)
-        groups = archive_groups_for(src.select("path").count())
-    group = F.pmod(F.xxhash64("path"), F.lit(groups))
-    parts = [
-        ws.stage(f"extracted/group={g}", lambda g=g: extract_archives(src.filter(group == g)))
-        for g in range(groups)
-    ]
-    out = parts[0]
-    for p in parts[1:]:
-        out = out.unionByName(p)
-    return out
+    with archive_batches(spark):
+        return ws.stage("extracted", lambda: extract_archives(src))
 
 
 def archive_lines(extracted: DataFrame) -> DataFrame:
@@ -149,8 +142,3 @@ def archive_folds(spark: SparkSession, data_dir: str) -> FoldSet:
 
 def archive_models(spark: SparkSession, data_dir: str) -> FittedModels:
     return fit_models(archive_folds(spark, data_dir))
-
-
-def archive_groups_for(n_archives: int, per_group: int = ARCHIVES_PER_GROUP) -> int:
-    """A group count that keeps each extraction stage to about ``per_group`` archives."""
-    return max(1, math.ceil(n_archives / per_group))
