@@ -19,6 +19,11 @@ RECOMMENDED = {
     # effect tables of a few tens of MB are cheaper to broadcast than to shuffle
     "spark.sql.autoBroadcastJoinThreshold": str(64 * 1024 * 1024),
     "spark.sql.execution.arrow.pyspark.enabled": "true",
+    # streaming state (per day and member, per movie) grows with the log: keep
+    # it in RocksDB off the JVM heap and checkpoint only the changes per batch
+    "spark.sql.streaming.stateStore.providerClass":
+        "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
 
