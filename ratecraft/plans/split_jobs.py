@@ -133,9 +133,9 @@ def _absent(rows: DataFrame, reference: DataFrame, key: str) -> DataFrame:
 def fold_checks(folds: FoldSet, valid: DataFrame) -> DataFrame:
     """Offending-row counts for each fold law; all are 0 for correct folds.
 
-    Warm laws are anti joins against distinct keys; the multiset law compares
-    per-row counts of the valid input and of the folds in one full outer
-    join of the two count tables.
+    Warm laws are anti joins against distinct keys; the multiset law sums
+    +1 per input row and -1 per fold row for each distinct row in one
+    aggregate, so a nonzero sum counts lost or extra copies.
     """
     edx, train = folds.edx, folds.train
     parts = []
@@ -148,14 +148,15 @@ def fold_checks(folds: FoldSet, valid: DataFrame) -> DataFrame:
                     F.count(F.lit(1)).alias("value"),
                 )
             )
-    want = valid.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_want"))
-    have = folds.folds.groupBy(*RATING_COLUMNS).agg(F.count(F.lit(1)).alias("_have"))
-    both = want.join(have, list(RATING_COLUMNS), "full_outer").select(
-        F.coalesce("_want", F.lit(0)).alias("_want"), F.coalesce("_have", F.lit(0)).alias("_have")
+    # +1 per input row, -1 per fold row: one grouped sum per distinct row
+    # (combined map-side) gives how many copies were lost or added
+    signed = valid.select(*RATING_COLUMNS, F.lit(1).alias("_d")).unionByName(
+        folds.folds.select(*RATING_COLUMNS, F.lit(-1).alias("_d"))
     )
+    both = signed.groupBy(*RATING_COLUMNS).agg(F.sum("_d").alias("_d"))
     diff = both.agg(
-        F.sum(F.greatest(F.col("_want") - F.col("_have"), F.lit(0))).alias("rows_lost"),
-        F.sum(F.greatest(F.col("_have") - F.col("_want"), F.lit(0))).alias("rows_extra"),
+        F.sum(F.greatest(F.col("_d"), F.lit(0))).alias("rows_lost"),
+        F.sum(F.greatest(-F.col("_d"), F.lit(0))).alias("rows_extra"),
     )
     parts.append(
         diff.select(

@@ -82,6 +82,27 @@ def test_fold_laws_hold(spark, small):
     assert len(checks) == 8 and all(v == 0 for v in checks.values())
 
 
+def test_fold_laws_count_lost_and_extra_copies(spark, small):
+    from ratecraft.operators.validate import valid_ratings
+    from ratecraft.plans.context import typed_folds
+    from ratecraft.plans.folds import FoldSet
+    from ratecraft.sources.tables import read_table
+
+    fs = typed_folds(spark, small)
+    rows = fs.folds.orderBy("userId", "movieId", "timestamp", "rating", "fold").limit(2).collect()
+    first, second = rows[0], rows[1]
+    same = lambda r: ((F.col("userId") == r.userId) & (F.col("movieId") == r.movieId)
+                      & (F.col("timestamp") == r.timestamp) & (F.col("rating") == r.rating))
+    # drop every copy of the first row, add one more copy of the second
+    n_first = fs.folds.filter(same(first)).count()
+    tampered = fs.folds.filter(~same(first)).unionByName(fs.folds.filter(same(second)).limit(1))
+    bad = FoldSet(fs.workspace, tampered, fs.outer, fs.inner)
+    valid = valid_ratings(read_table(spark, small, "ratings"))
+    checks = {r.check: r.value for r in split_jobs.fold_checks(bad, valid).collect()}
+    assert checks["rows_lost"] == n_first
+    assert checks["rows_extra"] == 1
+
+
 def test_forest_beats_the_mean_on_held_out_ratings(spark, small):
     forest = forest_jobs.random_forest_ratings(spark, small).first()
     mean = model_jobs.model_mean(spark, small).first()
