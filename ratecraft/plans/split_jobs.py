@@ -123,6 +123,23 @@ def split_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def fold_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per fold: rows and distinct movies, members and days (NULL counts as one value).
+
+    A manifest of a split run, for comparing runs over time or across
+    inputs.  One aggregate over the folds table: Spark expands each row once
+    per distinct column and combines the (fold, key) pairs map-side, so a hot
+    movie or member adds one pair per fold to the shuffle, not its rows.
+    """
+    fs = typed_folds(spark, data_dir)
+    return fs.folds.groupBy("fold").agg(
+        F.count(F.lit(1)).alias("n_rows"),
+        F.count_distinct(F.struct("movieId")).alias("n_movies"),
+        F.count_distinct(F.struct("userId")).alias("n_users"),
+        F.count_distinct(F.struct("timestamp_date")).alias("n_days"),
+    )
+
+
 RATING_COLUMNS = ("userId", "movieId", "rating", "timestamp")
 
 

@@ -162,6 +162,15 @@ SELECT '{name}' AS split, measure, value FROM (
                                  training))"""
 
 
+FOLD_MANIFEST_SQL = FOLDS_CTE + """
+SELECT fold, count(*) AS n_rows,
+       count(DISTINCT movieId) + max(CASE WHEN movieId IS NULL THEN 1 ELSE 0 END) AS n_movies,
+       count(DISTINCT userId) + max(CASE WHEN userId IS NULL THEN 1 ELSE 0 END) AS n_users,
+       count(DISTINCT timestamp_date)
+         + max(CASE WHEN timestamp_date IS NULL THEN 1 ELSE 0 END) AS n_days
+FROM folds GROUP BY fold
+"""
+
 SPLIT_SUMMARY_SQL = (
     FOLDS_CTE + _accounting("o", "outer", "validation") + "\nUNION ALL"
     + _accounting("i", "inner", "test")
