@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from ratecraft.functions.calendar import day_key
 from ratecraft.functions.numeric import nan_to_null
 from ratecraft.functions.rules import rating_reason
 
@@ -34,3 +35,12 @@ def valid_ratings(ratings: DataFrame) -> DataFrame:
 def rating_quarantine(ratings: DataFrame) -> DataFrame:
     """Rows that fail a rule, with the first failed rule as ``reason``."""
     return with_rating_reason(ratings, check_user=True).filter(F.col("reason").isNotNull())
+
+
+def checked_ratings(ratings: DataFrame) -> DataFrame:
+    """Every row once with its first failed rule (NULL when valid) and, for valid
+    rows, the UTC day key: valid facts and quarantine from one scan of the log."""
+    return with_rating_reason(ratings, check_user=True).withColumn(
+        "timestamp_date",
+        F.when(F.col("reason").isNull(), day_key(F.col("timestamp"))),
+    )

@@ -14,8 +14,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.operators.validate import rating_quarantine, valid_ratings
-from ratecraft.plans.folds import FoldSet, build_folds
+from ratecraft.operators.validate import checked_ratings
+from ratecraft.plans.folds import FoldSet, build_folds, spread
 from ratecraft.plans.models import FittedModels, fit_models
 from ratecraft.plans.workspace import Workspace
 from ratecraft.sources.archives import (
@@ -39,13 +39,29 @@ def typed_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     )
 
 
+def typed_checked(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written ``checked`` stage: every rating row with its reason (NULL when valid)."""
+    ws = typed_workspace(spark, data_dir)
+    return ws.stage(
+        "checked", lambda: spread(checked_ratings(read_table(spark, data_dir, "ratings")))
+    )
+
+
+def typed_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Rows of the typed log that fail a rule, with the first failed rule."""
+    return typed_checked(spark, data_dir).filter(F.col("reason").isNotNull()).select(
+        "userId", "movieId", "rating", "timestamp", "reason"
+    )
+
+
 def typed_folds(spark: SparkSession, data_dir: str) -> FoldSet:
     ws = typed_workspace(spark, data_dir)
-    ws.stage("quarantine", lambda: rating_quarantine(read_table(spark, data_dir, "ratings")))
+    checked = typed_checked(spark, data_dir)
     return build_folds(
         ws,
-        lambda: valid_ratings(read_table(spark, data_dir, "ratings")),
+        None,
         lambda: read_table(spark, data_dir, "movies").select("movieId", "title", "genres"),
+        facts=checked.filter(F.col("reason").isNull()),
     )
 
 

@@ -2,8 +2,12 @@
 
 The plan, stage by stage (each stage is written once, see ``Workspace``):
 
-``quarantine``  rows or lines that fail validation, with the reason.
-``facts``       valid rating facts: the four columns and the UTC day.
+``checked``     typed log only: every row once with its failed rule (NULL
+                when valid) and the UTC day, so the facts and the
+                quarantine come from one scan of the log.
+``quarantine``  export lines only: lines that fail validation, with the reason.
+``facts``       export lines only: valid rating facts, the four columns and
+                the UTC day.
 ``outer_flags`` the stratified sample of the facts (read four times below).
 ``outer``       valid rating facts (four columns and the UTC day) split by
                 the warm stratified rule, salt ``outer``, into edx and
@@ -104,15 +108,21 @@ def inner_split(edx: DataFrame, materialise=lambda name, df: df) -> DataFrame:
 
 def build_folds(
     ws: Workspace,
-    valid: Callable[[], DataFrame],
+    valid: Callable[[], DataFrame] | None,
     catalogue: Callable[[], DataFrame],
+    facts: DataFrame | None = None,
 ) -> FoldSet:
     """Run (or resume) the split stages and the enriched folds table.
 
     ``valid`` gives the valid typed rating rows (userId, movieId, rating,
-    timestamp); ``catalogue`` one row per movieId with title and genres.
+    timestamp), written as the ``facts`` stage; or ``facts`` passes rows
+    already read from a written stage with the five fact columns.
+    ``catalogue`` gives one row per movieId with title and genres.
     """
-    facts = ws.stage("facts", lambda: spread(narrow_facts(valid())))
+    if facts is None:
+        facts = ws.stage("facts", lambda: spread(narrow_facts(valid())))
+    else:
+        facts = facts.select(*FACT_COLUMNS)
 
     def keep(prefix):
         return lambda name, df: ws.stage(f"{prefix}_{name}", lambda: df)

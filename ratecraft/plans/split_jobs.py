@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators.enrich import ENRICHED_COLUMNS, enrich_ratings, time_buckets as add_time_keys
 from ratecraft.operators.validate import valid_ratings
-from ratecraft.plans.context import typed_folds
+from ratecraft.plans.context import typed_folds, typed_quarantine
 from ratecraft.plans.folds import FOLD_COLUMNS, FoldSet
 from ratecraft.sources.tables import read_table
 
@@ -35,7 +35,7 @@ def prepare_folds(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def rating_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rating rows that fail validation, with the first failed rule."""
-    return typed_folds(spark, data_dir).workspace.read("quarantine")
+    return typed_quarantine(spark, data_dir)
 
 
 def time_buckets(spark: SparkSession, data_dir: str) -> DataFrame:
