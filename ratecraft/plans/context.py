@@ -15,10 +15,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.operators.validate import checked_ratings
-from ratecraft.plans.folds import FoldSet, build_folds, spread
+from ratecraft.plans.folds import FoldSet, build_folds, narrow_facts, spread
 from ratecraft.plans.models import FittedModels, fit_models
 from ratecraft.plans.workspace import Workspace
 from ratecraft.sources.archives import (
+    EXTRACT_SCHEMA,
     MOVIES_MEMBER,
     RATINGS_MEMBER,
     archive_batches,
@@ -33,6 +34,11 @@ from ratecraft.sources.lines import (
 from ratecraft.sources.tables import read_table, table_path
 
 
+# Most sequential extraction jobs over one archive listing; each reads only
+# its own share of the listing's files.
+MAX_ARCHIVE_GROUPS = 64
+
+
 def typed_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return Workspace.for_inputs(
         spark, "typed", [table_path(data_dir, "ratings"), table_path(data_dir, "movies")]
@@ -81,11 +87,19 @@ def lines_catalogue(movie_lines: DataFrame, order=("file_name", "line_no")) -> D
     return latest_catalogue(cast_movies(parse_movie_lines(movie_lines, order), order), order)
 
 
+def valid_facts(classified: DataFrame) -> DataFrame:
+    """Fact rows of the valid classified lines, read straight from their written
+    stage (the scan keeps only the four rating columns)."""
+    return narrow_facts(
+        classified.filter(F.col("reason").isNull()).select("userId", "movieId", "rating", "timestamp")
+    )
+
+
 def lines_folds(spark: SparkSession, data_dir: str) -> FoldSet:
     ws = lines_workspace(spark, data_dir)
     classified = ws.stage(
         "classified_lines",
-        lambda: classify_rating_lines(read_table(spark, data_dir, "rating_lines")),
+        lambda: spread(classify_rating_lines(read_table(spark, data_dir, "rating_lines"))),
     )
     ws.stage(
         "quarantine",
@@ -95,10 +109,9 @@ def lines_folds(spark: SparkSession, data_dir: str) -> FoldSet:
     )
     return build_folds(
         ws,
-        lambda: classified.filter(F.col("reason").isNull()).select(
-            "userId", "movieId", "rating", "timestamp"
-        ),
+        None,
         lambda: lines_catalogue(read_table(spark, data_dir, "movie_lines")),
+        facts=valid_facts(classified),
     )
 
 
@@ -111,18 +124,45 @@ def archives_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return Workspace.for_inputs(spark, "archives", [table_path(data_dir, "archives")])
 
 
+def file_groups(files: list[str], max_groups: int = MAX_ARCHIVE_GROUPS) -> list[list[str]]:
+    """Sorted data files cut into at most ``max_groups`` contiguous groups of near-equal size."""
+    files = sorted(files)
+    if not files:
+        return []
+    g = min(max_groups, len(files))
+    size, extra = divmod(len(files), g)
+    out, at = [], 0
+    for i in range(g):
+        n = size + (1 if i < extra else 0)
+        out.append(files[at:at + n])
+        at += n
+    return out
+
+
 def extracted_archives(spark: SparkSession, data_dir: str,
                        archives: DataFrame | None = None) -> DataFrame:
-    """Lines and inventory rows of every archive, written once as one stage.
-
-    One job opens every archive once, each task the archives of its own scan
-    split, so the listing's bytes are read a single time however many
-    archives there are; a lost task reopens only its own archives.
+    """Lines and inventory rows of every archive, extracted group by group.
+
+    The listing's data files are cut into at most ``MAX_ARCHIVE_GROUPS``
+    groups; each group is one job that reads only its own files and is
+    written as its own stage, so every archive's bytes are read once and a
+    rerun after a stop opens no archive of a finished group again.  The
+    finished groups are then read back as one table.  A listing given as a
+    DataFrame without files (built in memory) is one group.
     """
     ws = archives_workspace(spark, data_dir)
-    src = archives if archives is not None else read_table(spark, data_dir, "archives")
+    if archives is None:
+        files = read_table(spark, data_dir, "archives").inputFiles()
+        sources = [lambda fs=fs: spark.read.parquet(*fs) for fs in file_groups(list(files))]
+    else:
+        sources = [lambda: archives]
+    names = [f"extracted/group={i:05d}" for i in range(len(sources))]
     with archive_batches(spark):
-        return ws.stage("extracted", lambda: extract_archives(src))
+        for name, source in zip(names, sources):
+            ws.stage(name, lambda source=source: extract_archives(source()))
+    if not names:
+        return spark.createDataFrame([], EXTRACT_SCHEMA)
+    return spark.read.parquet(*[ws.finished(n) for n in names])
 
 
 def archive_lines(extracted: DataFrame) -> DataFrame:
@@ -140,7 +180,7 @@ def archive_folds(spark: SparkSession, data_dir: str) -> FoldSet:
     lines = archive_lines(extracted_archives(spark, data_dir))
     rating_rows = lines.filter(F.col("member") == RATINGS_MEMBER)
     movie_rows = lines.filter(F.col("member") == MOVIES_MEMBER)
-    classified = ws.stage("classified_lines", lambda: classify_rating_lines(rating_rows))
+    classified = ws.stage("classified_lines", lambda: spread(classify_rating_lines(rating_rows)))
     ws.stage(
         "quarantine",
         lambda: classified.filter(F.col("reason").isNotNull()).select(
@@ -149,10 +189,9 @@ def archive_folds(spark: SparkSession, data_dir: str) -> FoldSet:
     )
     return build_folds(
         ws,
-        lambda: classified.filter(F.col("reason").isNull()).select(
-            "userId", "movieId", "rating", "timestamp"
-        ),
+        None,
         lambda: lines_catalogue(movie_rows, ("path", "line_no")),
+        facts=valid_facts(classified),
     )
 
 

@@ -5,9 +5,11 @@ The plan, stage by stage (each stage is written once, see ``Workspace``):
 ``checked``     typed log only: every row once with its failed rule (NULL
                 when valid) and the UTC day, so the facts and the
                 quarantine come from one scan of the log.
+``classified_lines``  export lines only: every line with its parse and
+                validation result; valid facts are read from it directly.
 ``quarantine``  export lines only: lines that fail validation, with the reason.
-``facts``       export lines only: valid rating facts, the four columns and
-                the UTC day.
+``facts``       only when given valid rows to write: the four rating columns
+                and the UTC day.
 ``outer_flags`` the stratified sample of the facts (read four times below).
 ``outer``       valid rating facts (four columns and the UTC day) split by
                 the warm stratified rule, salt ``outer``, into edx and

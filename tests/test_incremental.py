@@ -82,3 +82,46 @@ def test_stream_restart_counts_each_row_once(spark, small, monkeypatch):
     con = duckdb_over(small)
     con.execute(f"CREATE OR REPLACE VIEW ratings AS SELECT * FROM read_parquet('{table}/*.parquet')")
     assert differences(after, STREAM_RATING_COUNTS_SQL, con) == []
+
+
+def test_archive_extraction_resumes_without_reopening_finished_groups(spark, small, monkeypatch):
+    from ratecraft.plans import context
+
+    folder = tempfile.mkdtemp(prefix="ratecraft-archives-")
+    listing = spark.read.parquet(f"{small}/archives.parquet")
+    n_archives = listing.count()
+    # one archive per file, so every archive is its own extraction group
+    listing.write.option("maxRecordsPerFile", 1).parquet(f"{folder}/archives.parquet")
+    groups = len(context.file_groups(
+        list(spark.read.parquet(f"{folder}/archives.parquet").inputFiles())))
+    assert groups == n_archives > 2
+
+    real = context.extract_archives
+    opened = []
+
+    def stops_on_third_group(df):
+        if len(opened) == 2:
+            raise RuntimeError("stopped")  # a stop in the middle of the run
+        opened.append(1)
+        return real(df)
+
+    monkeypatch.setattr(context, "extract_archives", stops_on_third_group)
+    with pytest.raises(RuntimeError):
+        context.extracted_archives(spark, folder)
+
+    resumed = []
+
+    def counting(df):
+        resumed.append(1)
+        return real(df)
+
+    monkeypatch.setattr(context, "extract_archives", counting)
+    got = context.extracted_archives(spark, folder)
+    assert len(resumed) == groups - 2
+    again = context.extracted_archives(spark, folder)
+    assert len(resumed) == groups - 2
+    straight = real(listing)
+    cols = ["kind", "path", "member", "line_no", "value", "rating_lines"]
+    assert got.select(*cols).exceptAll(straight.select(*cols)).count() == 0
+    assert straight.select(*cols).exceptAll(again.select(*cols)).count() == 0
+    assert got.filter(F.col("kind") == "archive").count() == n_archives
