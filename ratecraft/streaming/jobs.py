@@ -28,7 +28,13 @@ from ratecraft.sources.tables import table_path
 
 
 class EpochSink:
-    """``foreachBatch`` target writing each epoch once, as a stage of a workspace."""
+    """``foreachBatch`` target writing each epoch once, as a stage of a workspace.
+
+    The current value of every key is kept compacted: a snapshot stage
+    ``<name>-latest/upto=<epoch>`` holds the last emitted row of every key up
+    to that epoch, built from the previous snapshot and only the epochs after
+    it, so reading the current table never rescans the whole history.
+    """
 
     def __init__(self, ws: Workspace, name: str):
         self.ws = ws
@@ -39,18 +45,41 @@ class EpochSink:
             f"{self.name}/epoch={epoch_id:012d}", lambda: batch.withColumn("_epoch", F.lit(epoch_id))
         )
 
+    def _finished(self, name: str) -> list[tuple[int, str]]:
+        """(number after ``=``, finished path) of the stages under ``name``, in order."""
+        out = []
+        for child in self.ws.children(name):
+            path = self.ws.finished(child)
+            if path is not None:
+                out.append((int(child.rsplit("=", 1)[1]), path))
+        return out
+
     def rows(self) -> DataFrame | None:
-        paths = self.ws.finished_children(self.name)
+        paths = [p for _, p in self._finished(self.name)]
         return self.ws.spark.read.parquet(*paths) if paths else None
 
     def latest(self, keys: Sequence[str]) -> DataFrame | None:
         """The last emitted row of every key (a partial aggregate, no per-key sort)."""
-        rows = self.rows()
-        if rows is None:
+        epochs = self._finished(self.name)
+        if not epochs:
             return None
-        values = [c for c in rows.columns if c not in keys and c != "_epoch"]
-        last = F.max_by(F.struct(*values), F.col("_epoch")).alias("_last")
-        return rows.groupBy(*keys).agg(last).select(*keys, *[F.col(f"_last.{c}") for c in values])
+        upto = epochs[-1][0]
+        spark = self.ws.spark
+
+        def compact() -> DataFrame:
+            earlier = [s for s in self._finished(f"{self.name}-latest") if s[0] < upto]
+            since = earlier[-1][0] if earlier else -1
+            rows = spark.read.parquet(*[p for e, p in epochs if e > since])
+            if earlier:
+                rows = spark.read.parquet(earlier[-1][1]).unionByName(rows)
+            values = [c for c in rows.columns if c not in keys and c != "_epoch"]
+            last = F.max_by(F.struct(*values, "_epoch"), F.col("_epoch")).alias("_last")
+            return rows.groupBy(*keys).agg(last).select(
+                *keys, *[F.col(f"_last.{c}") for c in (*values, "_epoch")]
+            )
+
+        snapshot = self.ws.stage(f"{self.name}-latest/upto={upto:012d}", compact)
+        return snapshot.drop("_epoch")
 
 
 def run_stream(

@@ -82,6 +82,9 @@ def test_stream_restart_counts_each_row_once(spark, small, monkeypatch):
     con = duckdb_over(small)
     con.execute(f"CREATE OR REPLACE VIEW ratings AS SELECT * FROM read_parquet('{table}/*.parquet')")
     assert differences(after, STREAM_RATING_COUNTS_SQL, con) == []
+    # the current table after the new file was compacted from the first snapshot
+    snapshots = sorted(os.listdir(f"{ckpt}/stream-rating-counts/counts-latest"))
+    assert len(snapshots) == 2
 
 
 def test_archive_extraction_resumes_without_reopening_finished_groups(spark, small, monkeypatch):
