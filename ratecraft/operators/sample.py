@@ -12,7 +12,10 @@ How it runs at scale.  A window partitioned by band would put up to a third
 of the data in each of at most four tasks, so the ranks are never computed
 row by row:
 
-1. One aggregate gives the quantiles; the breaks are five numbers.
+1. One aggregate gives the quantiles; the breaks are five numbers.  It
+   uses Spark's exact ``percentile``, which keeps a count per distinct
+   target value, so the target should be a scale with few distinct values
+   (such as star ratings), as a stratification target is.
 2. Rows are counted per (band, hash prefix).  Ordering by the prefix agrees
    with ordering by the full hash, so a running sum over this small table
    finds, per band, the one boundary prefix where the quota runs out.
