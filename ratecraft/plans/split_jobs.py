@@ -143,28 +143,48 @@ def fold_manifest(spark: SparkSession, data_dir: str) -> DataFrame:
 RATING_COLUMNS = ("userId", "movieId", "rating", "timestamp")
 
 
-def _absent(rows: DataFrame, reference: DataFrame, key: str) -> DataFrame:
-    return rows.join(reference.select(key).distinct(), key, "left_anti")
+def _cold_counts(folds: DataFrame, key: str, name: str) -> DataFrame:
+    """validation and test rows whose ``key`` is absent from edx and from train.
+
+    One aggregate per key over the folds table: which folds hold the key and
+    how many validation and test rows carry it (NULL keys form one group, as
+    in the warm test).  Partial aggregation folds a hot key map-side.
+    """
+    fold = F.col("fold")
+    per_key = folds.groupBy(key).agg(
+        F.max((fold == "train").cast("int")).alias("_train"),
+        F.max((fold == "test").cast("int")).alias("_test"),
+        F.count_if(fold == "validation").alias("_n_validation"),
+        F.count_if(fold == "test").alias("_n_test"),
+    )
+    totals = per_key.agg(
+        F.sum(F.when(F.col("_train") + F.col("_test") == 0, F.col("_n_validation"))).alias("v"),
+        F.sum(F.when(F.col("_train") == 0, F.col("_n_test"))).alias("t"),
+    )
+    return totals.select(
+        F.inline(
+            F.array(
+                F.struct(F.lit(f"validation_cold_{name}").alias("check"),
+                         F.coalesce("v", F.lit(0)).cast("long").alias("value")),
+                F.struct(F.lit(f"test_cold_{name}").alias("check"),
+                         F.coalesce("t", F.lit(0)).cast("long").alias("value")),
+            )
+        )
+    )
 
 
 def fold_checks(folds: FoldSet, valid: DataFrame) -> DataFrame:
     """Offending-row counts for each fold law; all are 0 for correct folds.
 
-    Warm laws are anti joins against distinct keys; the multiset law sums
+    Warm laws take one aggregate per key over the folds table (validation
+    rows need the key in edx, test rows in train); the multiset law sums
     +1 per input row and -1 per fold row for each distinct row in one
     aggregate, so a nonzero sum counts lost or extra copies.
     """
-    edx, train = folds.edx, folds.train
-    parts = []
-    for fold, reference in (("validation", edx), ("test", train)):
-        rows = folds.fold(fold)
-        for key, name in (("movieId", "movie"), ("userId", "user"), ("timestamp_date", "day")):
-            parts.append(
-                _absent(rows, reference, key).agg(
-                    F.lit(f"{fold}_cold_{name}").alias("check"),
-                    F.count(F.lit(1)).alias("value"),
-                )
-            )
+    parts = [
+        _cold_counts(folds.folds, key, name)
+        for key, name in (("movieId", "movie"), ("userId", "user"), ("timestamp_date", "day"))
+    ]
     # +1 per input row, -1 per fold row: one grouped sum per distinct row
     # (combined map-side) gives how many copies were lost or added
     signed = valid.select(*RATING_COLUMNS, F.lit(1).alias("_d")).unionByName(

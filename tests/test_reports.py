@@ -133,3 +133,35 @@ def test_archive_folds_equal_line_folds_of_the_extracted_members(spark, small):
         assert inv.readable
         want = inv.rating_lines if r.member == RATINGS_MEMBER else inv.movie_lines
         assert want == r["count"]
+
+
+def test_fold_warm_laws_match_brute_force(spark):
+    from ratecraft.plans.folds import FoldSet
+
+    # made-up folds: repeated rows, a NULL movie id, keys cold on purpose
+    rows = [
+        ("train", 1, 1, "d1"), ("train", 2, 2, "d2"), ("train", None, 3, "d1"),
+        ("test", 1, 1, "d1"), ("test", 3, 2, "d3"), ("test", 3, 2, "d3"),
+        ("validation", 2, 9, "d2"), ("validation", 3, 1, "d3"), ("validation", None, 1, "d1"),
+        ("validation", 4, 4, "d4"),
+    ]
+    df = spark.createDataFrame(
+        [(f, u, m, 4.0, i, d) for i, (f, m, u, d) in enumerate(rows)],
+        "fold string, userId long, movieId long, rating double, timestamp long, "
+        "timestamp_date string",
+    )
+    checks = {r.check: r.value for r in split_jobs.fold_checks(
+        FoldSet(None, df, None, None), df.drop("fold", "timestamp_date")).collect()}
+
+    def keys(folds, i):
+        return {r[i] for r in rows if r[0] in folds}
+
+    want = {}
+    for i, name in ((1, "movie"), (2, "user"), (3, "day")):
+        edx, train = keys(("train", "test"), i), keys(("train",), i)
+        want[f"validation_cold_{name}"] = sum(
+            1 for r in rows if r[0] == "validation" and r[i] not in edx)
+        want[f"test_cold_{name}"] = sum(1 for r in rows if r[0] == "test" and r[i] not in train)
+    want["rows_lost"] = want["rows_extra"] = 0
+    assert checks == want
+    assert want["test_cold_movie"] == 2 and want["validation_cold_user"] == 2
