@@ -95,18 +95,19 @@ def valid_facts(classified: DataFrame) -> DataFrame:
     )
 
 
-def lines_folds(spark: SparkSession, data_dir: str) -> FoldSet:
+def lines_classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written ``classified_lines`` stage: every rating line with its parse
+    result and reason (NULL when valid); facts and quarantine are its filters."""
     ws = lines_workspace(spark, data_dir)
-    classified = ws.stage(
+    return ws.stage(
         "classified_lines",
         lambda: spread(classify_rating_lines(read_table(spark, data_dir, "rating_lines"))),
     )
-    ws.stage(
-        "quarantine",
-        lambda: classified.filter(F.col("reason").isNotNull()).select(
-            "file_name", "line_no", "value", "reason"
-        ),
-    )
+
+
+def lines_folds(spark: SparkSession, data_dir: str) -> FoldSet:
+    ws = lines_workspace(spark, data_dir)
+    classified = lines_classified(spark, data_dir)
     return build_folds(
         ws,
         None,
@@ -175,18 +176,26 @@ def archive_inventory_rows(extracted: DataFrame) -> DataFrame:
     )
 
 
-def archive_folds(spark: SparkSession, data_dir: str) -> FoldSet:
+def archive_classified(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The written ``classified_lines`` stage of the archives' rating members."""
     ws = archives_workspace(spark, data_dir)
     lines = archive_lines(extracted_archives(spark, data_dir))
     rating_rows = lines.filter(F.col("member") == RATINGS_MEMBER)
-    movie_rows = lines.filter(F.col("member") == MOVIES_MEMBER)
-    classified = ws.stage("classified_lines", lambda: spread(classify_rating_lines(rating_rows)))
-    ws.stage(
-        "quarantine",
-        lambda: classified.filter(F.col("reason").isNotNull()).select(
-            "path", "member", "line_no", "value", "reason"
-        ),
+    return ws.stage("classified_lines", lambda: spread(classify_rating_lines(rating_rows)))
+
+
+def archive_quarantine_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Bad archive rating lines with path, member, line number and reason."""
+    return archive_classified(spark, data_dir).filter(F.col("reason").isNotNull()).select(
+        "path", "member", "line_no", "value", "reason"
     )
+
+
+def archive_folds(spark: SparkSession, data_dir: str) -> FoldSet:
+    ws = archives_workspace(spark, data_dir)
+    lines = archive_lines(extracted_archives(spark, data_dir))
+    movie_rows = lines.filter(F.col("member") == MOVIES_MEMBER)
+    classified = archive_classified(spark, data_dir)
     return build_folds(
         ws,
         None,

@@ -70,8 +70,7 @@ def prepare_folds_from_archives(spark: SparkSession, data_dir: str) -> DataFrame
 
 def archive_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
     """Bad archive lines with path, member, line number and reason."""
-    context.archive_folds(spark, data_dir)
-    return context.archives_workspace(spark, data_dir).read("quarantine")
+    return context.archive_quarantine_rows(spark, data_dir)
 
 
 def report_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:

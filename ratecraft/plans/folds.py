@@ -6,8 +6,8 @@ The plan, stage by stage (each stage is written once, see ``Workspace``):
                 when valid) and the UTC day, so the facts and the
                 quarantine come from one scan of the log.
 ``classified_lines``  export lines only: every line with its parse and
-                validation result; valid facts are read from it directly.
-``quarantine``  export lines only: lines that fail validation, with the reason.
+                validation result; valid facts and the quarantine are read
+                from it directly.
 ``facts``       only when given valid rows to write: the four rating columns
                 and the UTC day.
 ``outer_flags`` the stratified sample of the facts (read four times below).
