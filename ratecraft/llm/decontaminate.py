@@ -13,7 +13,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
 
 import numpy as np
 import pandas as pd
@@ -119,17 +119,20 @@ def benchmark_windows(benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
 
 
 def find_hits(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH,
-              broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
+              broadcast_bytes: int = BROADCAST_BYTES, carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id, n_words, starts, ends, items`` for every row of ``docs``.
 
     ``starts`` and ``ends`` give the hit stretches in words, ends excluded.
-    Repeated rows of ``docs`` each give a row.
+    Repeated rows of ``docs`` each give a row.  ``carried`` names further columns
+    of ``docs`` to return.
     """
-    texts = docs.select("doc_id", F.col("text").alias("text"))
+    texts = docs.select("doc_id", "text", F.struct(F.lit(0), *carried).alias("carried"))
     known = window_set(benchmark, width, broadcast_bytes)
-    if known is not None:
-        return texts.select("doc_id", hits_column(known, F.col("text")).alias("h")).select("doc_id", "h.*")
-    return _joined_hits(texts, benchmark_windows(benchmark, width), width)
+    if known is None:
+        hits = _joined_hits(texts, benchmark_windows(benchmark, width))
+    else:
+        hits = texts.select("doc_id", "carried", hits_column(known, F.col("text")).alias("h"))
+    return hits.select("doc_id", "h.*", *[F.col("carried")[c].alias(c) for c in carried])
 
 
 def window_set(benchmark: DataFrame, width: int = WIDTH,
@@ -150,7 +153,7 @@ def hits_column(known: WindowSet, text: Column) -> Column:
     return hits(text)
 
 
-def _joined_hits(texts: DataFrame, windows: DataFrame, width: int) -> DataFrame:
+def _joined_hits(texts: DataFrame, windows: DataFrame) -> DataFrame:
     """The same rows by a join of all windows of the documents with those of the benchmark."""
     lengths = [r.n for r in windows.select(F.size(F.split(F.decode("window", "UTF-8"), " ")).alias("n"))
                .distinct().collect()]  # 1 to width
@@ -180,7 +183,20 @@ def _joined_hits(texts: DataFrame, windows: DataFrame, width: int) -> DataFrame:
         return pd.DataFrame(out, columns=["n_words", "starts", "ends", "items"])
 
     return (keyed.join(found, "key", "left")
-            .select("doc_id", stretches("text", "found", "items").alias("h")).select("doc_id", "h.*"))
+            .select("doc_id", "carried", stretches("text", "found", "items").alias("h")))
+
+
+def remove_passages(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
+    """``docs`` (``doc_id``, ``text`` and any other columns) without the benchmark passages.
+
+    A document of which no word is left is dropped; documents without a hit stay as they are.
+    """
+    hits = find_hits(docs.select(F.col("doc_id"), "text", F.struct("*").alias("row")), benchmark, width,
+                     carried=["row"])
+    left = cut_stretches(F.col("row.text"), F.col("starts"), F.col("ends"))
+    stays = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0), lambda n, x: n + x) < F.col("n_words")
+    return hits.where((F.size("starts") == 0) | stays).select(
+        *[(left if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
 
 
 def cut_stretches(text: Column, starts: Column, ends: Column) -> Column:

@@ -12,7 +12,10 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ratecraft.llm import decontaminate, licences, line_dedup, quality, sentencepiece_codec, toxicity
+from ratecraft.llm import (
+    decontaminate, exact_topk, html_wrappers, licences, line_dedup, near_dedup, quality, sentencepiece_codec,
+    suffix_dedup, toxicity,
+)
 from ratecraft.llm.labelled import id_bucket
 
 
@@ -25,6 +28,35 @@ def tokenizer_file() -> str:
     return os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
 
 
+def _total(starts: str, ends: str) -> Column:
+    return F.aggregate(F.zip_with(starts, ends, lambda a, b: b - a), F.lit(0).cast("long"), lambda n, x: n + x)
+
+
+def remove_repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the 50-byte strings that an earlier one holds."""
+    found = suffix_dedup.remove_repeats(table(spark, data_dir, "documents"))
+    return found.select("doc_id", "n_bytes", _total("starts", "ends").alias("n_removed"),
+                        F.size("starts").cast("long").alias("n_spans"), F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def near_duplicate_classes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The class of near-duplicates that every document belongs to."""
+    return near_dedup.near_duplicate_classes(table(spark, data_dir, "documents"))
+
+
+def extract_pages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The main text of every web page."""
+    return html_wrappers.extract_main_text(table(spark, data_dir, "pages")).withColumn(
+        "n_chars", F.length("text").cast("long"))
+
+
+def nearest_vectors(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The five largest inner products of every fiftieth vector with all others."""
+    vectors = table(spark, data_dir, "embeddings").select(
+        "vec_id", exact_topk.quantised(F.col("embedding")).alias("vector"))
+    return exact_topk.top_products(vectors, F.col("vec_id") % 50 == 0)
+
+
 def encode_documents(spark: SparkSession, data_dir: str, model_file: str | None = None) -> DataFrame:
     """Encode and decode every document; digests of its ids and of the decoded text."""
     docs = table(spark, data_dir, "documents")
@@ -56,9 +88,8 @@ def score_toxicity(spark: SparkSession, data_dir: str) -> DataFrame:
 def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How much of every document is benchmark text, and the items it comes from."""
     hits = decontaminate.find_hits(table(spark, data_dir, "documents"), table(spark, data_dir, "benchmark"))
-    hit = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0), lambda n, x: n + x)
     return hits.select(
-        "doc_id", "n_words", hit.cast("long").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
+        "doc_id", "n_words", _total("starts", "ends").alias("n_hit"), F.size("items").cast("long").alias("n_items"),
         F.sha2(F.array_join("items", ","), 256).alias("items_sha256"), (F.size("starts") > 0).alias("contaminated"))
 
 

@@ -10,21 +10,25 @@ and adaptive execution splits its share of the join.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 WINDOW = 3
 
 
-def dedupe_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
+def dedupe_lines(docs: DataFrame, window: int = WINDOW, carried: Sequence[str] = ()) -> DataFrame:
     """``doc_id, n_lines, n_removed, text`` for every row of ``docs``.
 
     Lines end at a line feed and are compared exactly.  A document of fewer than
     ``window`` lines, an empty or a null text stays as it is (null has no lines).
     Rows that share both id and text count as one document and are treated alike;
-    a null id comes before all others.
+    a null id comes before all others.  ``carried`` names further columns of ``docs``
+    to return.
     """
-    rows = docs.select("doc_id", F.split("text", "\n", -1).alias("lines"), F.xxhash64("text").alias("digest"))
+    rows = docs.select("doc_id", F.split("text", "\n", -1).alias("lines"), F.xxhash64("text").alias("digest"),
+                       F.struct(F.lit(0), *carried).alias("carried"))
     width = F.size("lines") - (window - 1)
     at = F.transform(F.sequence(F.lit(1), width), lambda i: F.struct(
         i.alias("place"),
@@ -48,4 +52,5 @@ def dedupe_lines(docs: DataFrame, window: int = WINDOW) -> DataFrame:
             .select("doc_id",
                     F.when(F.col("lines").isNull(), 0).otherwise(F.size("lines")).cast("long").alias("n_lines"),
                     F.greatest(F.size("covered"), F.lit(0)).cast("long").alias("n_removed"),
-                    F.array_join(F.when(F.col("covered").isNull(), F.col("lines")).otherwise(kept), "\n").alias("text")))
+                    F.array_join(F.when(F.col("covered").isNull(), F.col("lines")).otherwise(kept), "\n").alias("text"),
+                    *[F.col("carried")[c].alias(c) for c in carried]))
