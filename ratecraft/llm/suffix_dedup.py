@@ -45,27 +45,30 @@ _BACK = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2 ** 64))
 _BYTES = np.random.default_rng(11).integers(0, 2 ** 64, 256, dtype=np.uint64)
 
 
+Suffixes = tuple[np.ndarray, np.ndarray, np.ndarray]  # names, ids of documents, marks of seeds
+
+
 class SuffixFamily:
     """Sorted arrays of suffix names with the least document of each, in levels of growing size."""
 
     def __init__(self) -> None:
-        self.levels: list[tuple[np.ndarray, np.ndarray]] = []
+        self.levels: list[Suffixes] = []
 
-    def add(self, names: np.ndarray, docs: np.ndarray) -> None:
+    def add(self, batch: Suffixes) -> None:
         """Add a batch (sorted, without repeats); levels no larger than it are merged into it."""
-        while self.levels and len(self.levels[-1][0]) <= len(names):
-            names, docs = self._merge(self.levels.pop(), (names, docs))
-        self.levels.append((names, docs))
+        while self.levels and len(self.levels[-1][0]) <= len(batch[0]):
+            batch = self._merge(self.levels.pop(), batch)
+        self.levels.append(batch)
 
     @staticmethod
-    def _merge(a: tuple, b: tuple) -> tuple[np.ndarray, np.ndarray]:
-        names, docs = np.concatenate([a[0], b[0]]), np.concatenate([a[1], b[1]])
+    def _merge(a: Suffixes, b: Suffixes) -> Suffixes:
+        names, docs, marks = (np.concatenate(both) for both in zip(a, b, strict=True))
         order = np.argsort(names, kind="stable")  # two sorted runs are merged in one pass
         names, docs = names[order], docs[order]
-        first = np.flatnonzero(np.append(True, names[1:] != names[:-1])) if len(names) else order
-        return names[first], np.minimum.reduceat(docs, first) if len(first) else docs
+        first = np.flatnonzero(np.append(True, names[1:] != names[:-1]))
+        return names[first], np.minimum.reduceat(docs, first), marks[order][first]
 
-    def whole(self) -> tuple[np.ndarray, np.ndarray]:
+    def whole(self) -> Suffixes:
         """All levels merged."""
         while len(self.levels) > 1:
             self.levels.append(self._merge(self.levels.pop(), self.levels.pop()))
@@ -106,17 +109,15 @@ class Pack:
         least = least[at]
         new = np.append(True, (least[1:] != least[:-1]) | (at[1:] != at[:-1] + 1))
         first, last = at[new], at[np.append(new[1:], True)]
-        seed = _mix(least[new] + _STEP)
-        name = (seed & np.uint64(0xFFFFFF0000000000)) | (self.hashes(first, last + LENGTH) >> np.uint64(24))
-        return first, last, seed, name
+        return first, last, _mix(least[new] + _STEP), self.hashes(first, last + LENGTH)
 
 
-def _least(names: np.ndarray, docs: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Distinct names, sorted, with the least document of each."""
+def _least(names: np.ndarray, docs: np.ndarray, *more: np.ndarray) -> tuple[np.ndarray, ...]:
+    """Distinct names, sorted, with the least document of each and what belongs to it."""
     order = np.lexsort((docs, names))
-    names, docs = names[order], docs[order]
-    first = np.append(True, names[1:] != names[:-1]) if len(names) else np.empty(0, bool)
-    return names[first], docs[first]
+    ranked = names[order]
+    first = order[np.append(True, ranked[1:] != ranked[:-1])] if len(names) else order
+    return tuple(column[first] for column in (names, docs, *more))
 
 
 def _looked_up(names: np.ndarray, known: np.ndarray, docs: np.ndarray) -> np.ndarray:
@@ -176,26 +177,28 @@ def _earliest(packs: DataFrame, shares: int, suffixes: Callable[[Pack, object],
                 rows = []
                 for i in np.flatnonzero(np.diff(bounds)):
                     some = order[bounds[i]:bounds[i + 1]]
-                    own, first = _least(names[some], docs[some])
+                    own, first, marks = _least(names[some], docs[some], (seeds[some] >> np.uint64(32)).astype(np.uint32))
                     base = int(first.min())
                     apart = first - base
                     kind = np.uint16 if apart.max() < 2 ** 16 else np.uint32 if apart.max() < 2 ** 32 else np.int64
-                    rows.append((int(i), row.pack, base, own.tobytes(), apart.astype(kind).tobytes()))
-                yield pd.DataFrame(rows, columns=["share", "pack", "base", "names", "docs"])
+                    rows.append((int(i), row.pack, base, own.tobytes(), apart.astype(kind).tobytes(),
+                                 marks.tobytes() if by_seed else b""))
+                yield pd.DataFrame(rows, columns=["share", "pack", "base", "names", "docs", "marks"])
 
     def scan(rows: pd.DataFrame) -> pd.DataFrame:
-        arrays = []
+        arrays, family = [], SuffixFamily()
         for r in rows.itertuples(index=False):
             names = np.frombuffer(r.names, np.uint64)
             kind = {2: np.uint16, 4: np.uint32, 8: np.int64}[len(r.docs) // len(names)]
-            arrays.append((names, np.frombuffer(r.docs, kind).astype(np.int64) + r.base))
-        family = SuffixFamily()
-        for names, docs in arrays:
-            family.add(names, docs)
-        known, least = family.whole()
-        seeds = known >> np.uint64(40)
-        same = np.append(seeds[1:] == seeds[:-1], False) if by_seed else np.zeros(len(known), bool)
-        shared = same | np.append(False, same[:-1])
+            docs = np.frombuffer(r.docs, kind).astype(np.int64) + r.base
+            arrays.append((names, docs))
+            family.add((names, docs, np.frombuffer(r.marks, np.uint32) if by_seed else names))
+        known, least, marks = family.whole()
+        shared = np.zeros(len(known), bool)
+        if by_seed:
+            order = np.argsort(marks)
+            same = marks[order[1:]] == marks[order[:-1]]
+            shared[order[1:][same]] = shared[order[:-1][same]] = True
         out = []
         for pack, (names, docs) in zip(rows.pack, arrays, strict=True):
             at = np.searchsorted(known, names)
@@ -204,7 +207,7 @@ def _earliest(packs: DataFrame, shares: int, suffixes: Callable[[Pack, object],
                 out.append((pack, names[earlier].tobytes(), least[at][earlier].tobytes(), names[open_].tobytes()))
         return pd.DataFrame(out, columns=["pack", "names", "docs", "open"])
 
-    dealt = packs.mapInPandas(deal, "share int, pack long, base long, names binary, docs binary")
+    dealt = packs.mapInPandas(deal, "share int, pack long, base long, names binary, docs binary, marks binary")
     found = dealt.groupBy("share").applyInPandas(scan, "pack long, names binary, docs binary, open binary")
     return found.groupBy("pack").agg(F.collect_list(F.struct("names", "docs", "open")).alias("found"))
 
