@@ -120,6 +120,15 @@ def _least(names: np.ndarray, docs: np.ndarray, *more: np.ndarray) -> tuple[np.n
     return tuple(column[first] for column in (names, docs, *more))
 
 
+def _planes(values: np.ndarray) -> bytes:
+    """The bytes of numbers, all first bytes before all second ones: sorted or small numbers compress better so."""
+    return values.view(np.uint8).reshape(len(values), -1).T.tobytes()
+
+
+def _numbers(planes: bytes, kind: type) -> np.ndarray:
+    return np.frombuffer(planes, np.uint8).reshape(np.dtype(kind).itemsize, -1).T.copy().view(kind).ravel()
+
+
 def _looked_up(names: np.ndarray, known: np.ndarray, docs: np.ndarray) -> np.ndarray:
     """The known document of each name, or ``NO_ID``."""
     if not len(known):
@@ -135,7 +144,7 @@ def _packs(docs: DataFrame) -> DataFrame:
         def made() -> pd.DataFrame:
             row = ((TaskContext.get().partitionId() << 32) + number, np.array(ids, np.int64).tobytes(),
                    np.cumsum([len(t) for t in texts], dtype=np.int64).tobytes(),
-                   zstandard.ZstdCompressor(level=3).compress(b"".join(texts)))
+                   zstandard.ZstdCompressor(level=7).compress(b"".join(texts)))
             return pd.DataFrame([row], columns=["pack", "ids", "ends", "text"])
 
         for batch in batches:
@@ -181,16 +190,16 @@ def _earliest(packs: DataFrame, shares: int, suffixes: Callable[[Pack, object],
                     base = int(first.min())
                     apart = first - base
                     kind = np.uint16 if apart.max() < 2 ** 16 else np.uint32 if apart.max() < 2 ** 32 else np.int64
-                    rows.append((int(i), row.pack, base, own.tobytes(), apart.astype(kind).tobytes(),
+                    rows.append((int(i), row.pack, base, _planes(own), _planes(apart.astype(kind)),
                                  marks.tobytes() if by_seed else b""))
                 yield pd.DataFrame(rows, columns=["share", "pack", "base", "names", "docs", "marks"])
 
     def scan(rows: pd.DataFrame) -> pd.DataFrame:
         arrays, family = [], SuffixFamily()
         for r in rows.itertuples(index=False):
-            names = np.frombuffer(r.names, np.uint64)
+            names = _numbers(r.names, np.uint64)
             kind = {2: np.uint16, 4: np.uint32, 8: np.int64}[len(r.docs) // len(names)]
-            docs = np.frombuffer(r.docs, kind).astype(np.int64) + r.base
+            docs = _numbers(r.docs, kind).astype(np.int64) + r.base
             arrays.append((names, docs))
             family.add((names, docs, np.frombuffer(r.marks, np.uint32) if by_seed else names))
         known, least, marks = family.whole()
