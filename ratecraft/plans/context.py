@@ -11,6 +11,8 @@ tables from it.
 
 from __future__ import annotations
 
+from urllib.parse import unquote
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -153,7 +155,8 @@ def extracted_archives(spark: SparkSession, data_dir: str,
     """
     ws = archives_workspace(spark, data_dir)
     if archives is None:
-        files = read_table(spark, data_dir, "archives").inputFiles()
+        # file names come back as encoded addresses
+        files = [unquote(f) for f in read_table(spark, data_dir, "archives").inputFiles()]
         sources = [lambda fs=fs: spark.read.parquet(*fs) for fs in file_groups(list(files))]
     else:
         sources = [lambda: archives]

@@ -5,9 +5,11 @@ Every stage is written once as Parquet and read back, which cuts the lineage
 input) and lets a rerun after a stop resume from the last finished stage.
 
 Stages live under ``<spark.checkpoint.dir>/ratecraft/<digest>/<name>/<attempt>``.
-The digest covers the library's own source and the size, file count and
-modification time of every input, so changed code or data never reuses an
-old stage.  A stage is finished when its attempt folder holds ``_SUCCESS``;
+The digest covers the source of the stage jobs and the path, size and
+modification time of every input file, so changed code or data never reuses
+an old stage.  Tables that grow from run to run (logs, current tables, stream
+state) are found by their input's location and ``STATE_FORMAT`` alone, so a
+new release of the library goes on with them.  A stage is finished when its attempt folder holds ``_SUCCESS``;
 an interrupted attempt is left alone and a new attempt is written beside it,
 so nothing is ever deleted.
 """
@@ -22,14 +24,19 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
+#: Raise it only when the meaning of what logs and streams keep changes: they then start anew.
+STATE_FORMAT = "1"
+#: Parts of the package that no stage depends on.
+NOT_IN_STAGES = ("llm", "sql_checks.py")
+
 PACKAGE_DIR = os.path.dirname(os.path.dirname(os.path.abspath(__file__)))
 
 
 def _code_digest() -> str:
     h = hashlib.sha1()
     for base, dirs, files in sorted(os.walk(PACKAGE_DIR)):
-        dirs.sort()
-        for f in sorted(files):
+        dirs[:] = sorted(set(dirs) - set(NOT_IN_STAGES))
+        for f in sorted(set(files) - set(NOT_IN_STAGES)):
             if f.endswith((".py", ".sql")):
                 p = os.path.join(base, f)
                 h.update(os.path.relpath(p, PACKAGE_DIR).encode())
@@ -86,7 +93,7 @@ class Workspace:
         """Workspace keyed by input locations only, for tables that grow as inputs grow
         (logs, current tables, stream state)."""
         h = hashlib.sha1()
-        h.update(CODE_DIGEST.encode())
+        h.update(STATE_FORMAT.encode())
         h.update(kind.encode())
         probe = cls(spark, checkpoint_root(spark))
         for p in inputs:
@@ -103,9 +110,15 @@ class Workspace:
         qualified = fs.makeQualified(p).toString()
         if not fs.exists(p):
             return f"{qualified}:missing"
-        summary = fs.getContentSummary(p)
-        mtime = fs.getFileStatus(p).getModificationTime()
-        return f"{qualified}:{summary.getLength()}:{summary.getFileCount()}:{mtime}"
+        found, files = [], fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
+        return "\n".join([qualified, *sorted(found)])
+
+    def file_id(self, path: str) -> str:
+        """A name for a file as it is now: its path, size and modification time."""
+        return self._fingerprint(path)
 
     # -- stages -------------------------------------------------------------
     def path(self, name: str) -> str:

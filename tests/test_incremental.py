@@ -14,7 +14,9 @@ from compare import differences, duckdb_over
 from ratecraft.operators.validate import valid_ratings
 from ratecraft.plans import ingest
 from ratecraft.plans.ingest import CurrentRatings, RatingLog, upsert_latest
-from ratecraft.plans.sql_checks import LATEST_RATINGS_SQL, STREAM_RATING_COUNTS_SQL
+from ratecraft.plans.sql_checks import (
+    INGEST_RATING_EXPORTS_SQL, LATEST_RATINGS_SQL, LINE_QUARANTINE_SQL, STREAM_RATING_COUNTS_SQL,
+)
 from ratecraft.plans.workspace import Workspace
 from ratecraft.streaming import jobs as stream_jobs
 
@@ -38,8 +40,6 @@ def test_ingesting_twice_or_in_batches_gives_one_row_per_line(spark, small):
     typed = log.typed()
     assert typed.count() == typed.select("file_name", "line_no").distinct().count()
     con = duckdb_over(small)
-    from ratecraft.plans.sql_checks import INGEST_RATING_EXPORTS_SQL, LINE_QUARANTINE_SQL
-
     assert differences(typed, INGEST_RATING_EXPORTS_SQL, con) == []
     assert differences(log.quarantine(), LINE_QUARANTINE_SQL, con) == []
 
@@ -53,14 +53,46 @@ def test_upserts_in_any_order_give_the_same_table(spark, small):
     two = upsert_latest(upsert_latest(upsert_latest(None, late), b), a)
     assert one.exceptAll(two).count() == 0 and two.exceptAll(one).count() == 0
     table = CurrentRatings(_workspace(spark, "current"))
-    table.upsert(a)
-    table.upsert(b)
+    table.upsert(a, ["a"])
+    table.upsert(b, ["b"])
+    table.upsert(b, ["b"])  # a repeated batch changes nothing
     merged = table.table()
     con = duckdb_over(small)
     assert differences(merged, LATEST_RATINGS_SQL, con) == []
     assert differences(ingest.latest_ratings(spark, small), LATEST_RATINGS_SQL, con) == []
 
 
+def test_log_and_current_table_go_on_after_a_release(spark, small, monkeypatch):
+    """Two deliveries with a new code digest between them: no row is lost, none counts twice."""
+    folder = tempfile.mkdtemp(prefix="ratecraft release ")
+    lines = spark.read.parquet(f"{small}/rating_lines.parquet")
+    lines.where("line_no % 2 = 0").write.parquet(f"{folder}/rating_lines.parquet")
+    ratings = spark.read.parquet(f"{small}/ratings.parquet")
+    ratings.where("userId % 2 = 0").write.parquet(f"{folder}/ratings.parquet")
+    first = ingest.ingest_rating_exports(spark, folder).count()
+    ingest.latest_ratings(spark, folder).count()
+    monkeypatch.setattr("ratecraft.plans.workspace.CODE_DIGEST", "another release")
+    lines.where("line_no % 2 = 1").write.mode("overwrite").parquet(f"{folder}/rating_lines.parquet")
+    ratings.where("userId % 2 = 1 or userId is null").write.mode("append").parquet(f"{folder}/ratings.parquet")
+    both = ingest.ingest_rating_exports(spark, folder)
+    assert both.count() > first
+    assert differences(both, INGEST_RATING_EXPORTS_SQL, duckdb_over(small)) == []
+    for _ in range(2):
+        assert differences(ingest.latest_ratings(spark, folder), LATEST_RATINGS_SQL, duckdb_over(small)) == []
+
+
+def test_changed_nested_file_of_equal_size_changes_the_stages(spark):
+    folder = tempfile.mkdtemp(prefix="ratecraft-nested-")
+    os.makedirs(f"{folder}/day=1")
+    places = []
+    for text, when in (("a", 1_000_000_000), ("b", 1_000_000_100)):
+        with open(f"{folder}/day=1/part", "w") as f:
+            f.write(text)
+        os.utime(f"{folder}/day=1/part", (when, when))
+        places.append(Workspace.for_inputs(spark, "x", [folder]).root)
+    assert places[0] != places[1]
+
+
 def test_stream_restart_counts_each_row_once(spark, small, monkeypatch):
     folder = tempfile.mkdtemp(prefix="ratecraft-stream-")
     table = f"{folder}/ratings.parquet"
