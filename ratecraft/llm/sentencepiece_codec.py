@@ -27,8 +27,8 @@ from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import pandas_udf
 
 SPACE = "▁"
-#: Units remembered by a worker, about 100 MB at the usual length of a word.
-REMEMBERED = 500_000
+#: Units remembered by a worker, about 40 MB at the usual length of a word.
+REMEMBERED = 150_000
 #: Longer units are encoded anew each time.
 LONGEST_REMEMBERED = 64
 #: An agenda entry is its pair's rank times this, plus its place.
