@@ -15,7 +15,7 @@ from __future__ import annotations
 
 import re
 from collections import defaultdict
-from collections.abc import Iterable
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 
@@ -31,6 +31,8 @@ SPACE = "▁"
 REMEMBERED = 150_000
 #: Longer units are encoded anew each time.
 LONGEST_REMEMBERED = 64
+#: Texts encoded at a time.
+ENCODED_TOGETHER = 500
 #: An agenda entry is its pair's rank times this, plus its place.
 PLACES = 1 << 40
 NO_PAIR = np.iinfo(np.int64).max
@@ -229,10 +231,12 @@ def encode_decode(spark: SparkSession, text: Column, model_file: str) -> Column:
     name = model_file.rpartition("/")[2]
 
     @pandas_udf(RESULT)
-    def encoded(texts: pd.Series) -> pd.DataFrame:
-        codec, rows = _codec(name), []
-        for i in range(0, len(texts), 500):
-            rows += codec.encode_batch(texts.iloc[i:i + 500])
-        return pd.DataFrame(rows, columns=["n_tokens", "ids", "decoded"])
+    def encoded(batches: Iterator[pd.Series]) -> Iterator[pd.DataFrame]:
+        codec = _codec(name)
+        for texts in batches:
+            # results leave in small parts, as they are several times larger than the texts
+            for i in range(0, len(texts), ENCODED_TOGETHER):
+                yield pd.DataFrame(codec.encode_batch(texts.iloc[i:i + ENCODED_TOGETHER]),
+                                   columns=["n_tokens", "ids", "decoded"])
 
     return encoded(text)
