@@ -1,13 +1,28 @@
-"""Connected components of a table of links, without gathering a component anywhere."""
+"""What several operators need: bounded batches, written results and connected components."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.plans.workspace import checkpoint_root
 
 
+#: Texts handed to Python at a time.
+BATCH_ROWS = 1000
+
+
+def short_batches(spark: SparkSession) -> None:
+    """Let the session hand at most ``BATCH_ROWS`` rows to Python at a time; a smaller setting stays.
+
+    Texts are long beside numbers: Spark's usual 10,000 of them fill hundreds of
+    megabytes in the JVM and again in the Python worker, which both keep.
+    """
+    setting = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if not 0 < int(spark.conf.get(setting)) <= BATCH_ROWS:
+        spark.conf.set(setting, str(BATCH_ROWS))
+
+
 def saved(df: DataFrame) -> DataFrame:
     """``df`` written to the cluster's shared checkpoint folder, so lost executors cost no recomputation."""
     checkpoint_root(df.sparkSession)

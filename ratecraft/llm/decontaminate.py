@@ -21,6 +21,8 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from ratecraft.llm.components import short_batches
+
 #: The windows are broadcast up to this total size, and joined beyond it.
 BROADCAST_BYTES = 32 * 1024 * 1024
 WIDTH = 10
@@ -126,6 +128,7 @@ def find_hits(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH,
     Repeated rows of ``docs`` each give a row.  ``carried`` names further columns
     of ``docs`` to return.
     """
+    short_batches(docs.sparkSession)
     texts = docs.select("doc_id", "text", F.struct(F.lit(0), *carried).alias("carried"))
     known = window_set(benchmark, width, broadcast_bytes)
     if known is None:

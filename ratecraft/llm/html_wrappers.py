@@ -21,6 +21,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from ratecraft.llm.components import short_batches
+
 # Elements whose content is never text of the page.
 SILENT = ("script", "style", "noscript", "template", "head", "svg", "iframe", "object", "textarea", "select", "button")
 # Elements that start a block; all others are markup inside one.
@@ -204,6 +206,7 @@ def extract_main_text(pages: DataFrame) -> DataFrame:
 
     Pages without a url count as one host.  A null or empty page has the text ''.
     """
+    short_batches(pages.sparkSession)
     host = F.coalesce(F.lower(F.regexp_extract("url", r"^(?:\w+:)?//([^/?#]*)", 1)), F.lit(""))
     rows = pages.select("page_id", "url", F.coalesce("html", F.lit("")).alias("html"), host.alias("host"))
 

@@ -25,7 +25,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from ratecraft.llm.components import connected_components, saved
+from ratecraft.llm.components import connected_components, saved, short_batches
 from ratecraft.llm.decontaminate import words
 
 SHINGLE = 5
@@ -151,6 +151,7 @@ def near_duplicate_classes(docs: DataFrame, weighted: bool = False) -> DataFrame
     words (null and empty ones too) are one class.  Repeated rows each give a row.  ``weighted`` counts how often a shingle
     occurs instead of whether it does.
     """
+    short_batches(docs.sparkSession)
     docs = docs.where("doc_id is not null")
     drawn = saved(sketches(docs, weighted))
     # equal shingles: one representative goes on

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from ratecraft.llm.components import short_batches
 from ratecraft.llm.labelled import fit_logistic, labelled_sample, logistic
 
 BLOCK = 2048
@@ -86,6 +87,7 @@ def fit_quality(docs: DataFrame, labels: DataFrame, usable: Column,
     evenly spread blocks of a document.  The other half fits the curve; its
     texts are compressed on the executors and only the sizes come back.
     """
+    short_batches(docs.sparkSession)
     rows = labelled_sample(docs, labels, "quality", usable, sample)
     spread = F.expr(
         f"transform(sequence(0, {BLOCKS_PER_DOC - 1}), i -> substring(text,"

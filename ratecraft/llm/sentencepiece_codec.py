@@ -26,6 +26,8 @@ from pyspark import SparkFiles
 from pyspark.sql import Column, SparkSession
 from pyspark.sql.functions import pandas_udf
 
+from ratecraft.llm.components import short_batches
+
 SPACE = "▁"
 #: Units remembered by a worker, about 40 MB at the usual length of a word.
 REMEMBERED = 150_000
@@ -227,6 +229,7 @@ def encode_decode(spark: SparkSession, text: Column, model_file: str) -> Column:
     and empty texts have the end id only.  The model file is handed to the
     executors by Spark.
     """
+    short_batches(spark)
     spark.sparkContext.addFile(model_file)
     name = model_file.rpartition("/")[2]
 

@@ -27,7 +27,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from ratecraft.llm.components import saved
+from ratecraft.llm.components import saved, short_batches
 from ratecraft.llm.near_dedup import _mix
 from ratecraft.plans.workspace import checkpoint_root
 
@@ -252,6 +252,7 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     affect each other; a row without id comes after all others.
     """
     spark = docs.sparkSession
+    short_batches(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares = int(size // SHARE_BYTES) + 1
     # stored by pack, so that later rounds bring their findings to the texts, not the texts to them

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
+from ratecraft.llm.components import short_batches
 from ratecraft.llm.labelled import fit_logistic, labelled_sample, logistic
 
 # Letters that a digit or sign may stand for.
@@ -199,6 +200,7 @@ def fit_toxicity(docs: DataFrame, labels: DataFrame, usable: Column,
 
     Three quarters of the sample give the word weights, the rest the curve.
     """
+    short_batches(docs.sparkSession)
     rows = labelled_sample(docs, labels, "toxic", usable, sample)
 
     def count(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
