@@ -29,8 +29,8 @@ from pyspark.sql.functions import pandas_udf
 from ratecraft.llm.components import short_batches
 
 SPACE = "▁"
-#: Units remembered by a worker, about 40 MB at the usual length of a word.
-REMEMBERED = 150_000
+#: Units remembered by a worker, about 30 MB at the usual length of a word.
+REMEMBERED = 50_000
 #: Longer units are encoded anew each time.
 LONGEST_REMEMBERED = 64
 #: Texts encoded at a time.
