@@ -13,8 +13,8 @@ from ratecraft.operators import quantiles
 
 QUARTILES = (0.25, 0.5, 0.75)
 
-# Distinct counts below this are recounted exactly after the sketch.
-EXACT_DISTINCT_BELOW = 2000
+# Size of a distinct-count sketch, as a power of two.
+SKETCH_BITS = 14
 
 
 def one_row(df: DataFrame) -> DataFrame:
@@ -45,22 +45,19 @@ def distinct_counts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
     return df.agg(*[F.count_distinct(F.struct(c)).alias(out) for out, c in columns.items()])
 
 
-def approx_distinct_counts(df: DataFrame, columns: dict[str, str], rsd: float = 0.01) -> DataFrame:
-    """Sketch-based distinct counts (HyperLogLog++), exact when the sketch says they are small.
+def approx_distinct_counts(df: DataFrame, columns: dict[str, str]) -> DataFrame:
+    """Distinct counts from theta sketches, in one pass; NULL counts as one value.
 
-    NULL counts as one value.  Columns whose estimate is below
-    ``EXACT_DISTINCT_BELOW`` are recounted exactly, which is cheap because
-    their grouping state is tiny.
+    A sketch of ``SKETCH_BITS`` bits is exact until it is full, and within a few percent beyond that.
     """
     aggs = []
     for out, c in columns.items():
         has_null = F.when(F.count(F.lit(1)) > F.count(c), 1).otherwise(0)
-        aggs.append((F.approx_count_distinct(c, rsd) + has_null).alias(out))
-    est = df.agg(*aggs).first().asDict()
-    small = {out: c for out, c in columns.items() if est[out] < EXACT_DISTINCT_BELOW}
-    exact = distinct_counts(df, small).first().asDict() if small else {}
-    values = {out: int(exact.get(out, est[out])) for out in columns}
-    return one_row(df).select(*[F.lit(v).cast("long").alias(k) for k, v in values.items()])
+        # sketches pass over empty strings, so every value gets a sign in front
+        value = F.concat(F.lit("="), F.col(c).cast("string"))
+        distinct = F.theta_sketch_estimate(F.theta_sketch_agg(value, SKETCH_BITS))
+        aggs.append((F.coalesce(distinct, F.lit(0)) + has_null).cast("long").alias(out))
+    return df.agg(*aggs)
 
 
 def value_counts(df: DataFrame, column: str, name: str = "count") -> DataFrame:

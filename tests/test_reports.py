@@ -10,6 +10,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from compare import differences, duckdb_over
+from ratecraft.operators import explore
 from ratecraft.plans import export_jobs, forest_jobs, model_jobs, profile_jobs, split_jobs
 from ratecraft.plans.sql_checks import (
     DISTINCT_COUNTS_SQL,
@@ -57,6 +58,16 @@ def test_histogram_example_from_the_rules(spark):
     assert sum(got.values()) == 5
 
 
+def test_approx_distinct_counts_of_empty_null_and_many_values(spark):
+    rows = spark.range(50_000).selectExpr(
+        "id % 1500 as few", "if(id % 2 = 0, '', 'z') as empty", "if(id % 3 = 0, null, id % 7) as gaps",
+        "cast(null as string) as missing", "id as many")
+    found = explore.approx_distinct_counts(rows, {c: c for c in rows.columns}).first()
+    assert (found.few, found.empty, found.gaps, found.missing) == (1500, 2, 8, 1)
+    assert abs(found.many - 50_000) < 2_500
+    assert explore.approx_distinct_counts(rows.limit(0), {"few": "few"}).first().few == 0
+
+
 def test_approx_distinct_counts_exact_when_small(spark, small):
     approx = profile_jobs.approx_distinct_counts(spark, small)
     con = duckdb_over(small)
