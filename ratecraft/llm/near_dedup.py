@@ -171,6 +171,8 @@ def near_duplicate_classes(docs: DataFrame, weighted: bool = False) -> DataFrame
         right = np.frombuffer(b"".join(b), np.uint8).reshape(len(b), -1)
         return pd.Series((left == right).mean(1))
 
+    # Spark would otherwise compute it once for the filter below and again for the column
+    agreement = agreement.asNondeterministic()
     judged = saved(pairs.join(marks, "rep")
                    .join(marks.select(F.col("rep").alias("leader"), F.col("marks").alias("others")), "leader")
                    .select("rep", "leader", agreement("marks", "others").alias("agreement"))
