@@ -189,34 +189,43 @@ def _joined_hits(texts: DataFrame, windows: DataFrame) -> DataFrame:
             .select("doc_id", "carried", stretches("text", "found", "items").alias("h")))
 
 
-def remove_passages(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
+def remove_passages(docs: DataFrame, benchmark: DataFrame, width: int = WIDTH,
+                    broadcast_bytes: int = BROADCAST_BYTES) -> DataFrame:
     """``docs`` (``doc_id``, ``text`` and any other columns) without the benchmark passages.
 
     A document of which no word is left is dropped; documents without a hit stay as they are.
     """
-    hits = find_hits(docs.select(F.col("doc_id"), "text", F.struct("*").alias("row")), benchmark, width,
-                     carried=["row"])
-    left = cut_stretches(F.col("row.text"), F.col("starts"), F.col("ends"))
-    stays = F.aggregate(F.zip_with("starts", "ends", lambda a, b: b - a), F.lit(0), lambda n, x: n + x) < F.col("n_words")
-    return hits.where((F.size("starts") == 0) | stays).select(
-        *[(left if c == "text" else F.col("row")[c]).alias(c) for c in docs.columns])
+    short_batches(docs.sparkSession)
+    rows = docs.select("doc_id", "text", F.struct("*").alias("carried"))
+    known = window_set(benchmark, width, broadcast_bytes)
 
+    # finding and cutting are one step, so a task needs one Python worker and reads each text once
+    @pandas_udf("array<string>")
+    def left(texts: pd.Series) -> pd.Series:
+        return pd.Series([remaining(t, *known.hits(t)[:3]) for t in texts])
 
-def cut_stretches(text: Column, starts: Column, ends: Column) -> Column:
-    """The text without the hit words and what stands between them; null stays null."""
+    @pandas_udf("array<string>")
+    def left_of_joined(texts: pd.Series, hits: pd.DataFrame) -> pd.Series:
+        return pd.Series([remaining(*row) for row in zip(texts, hits.n_words, hits.starts, hits.ends, strict=True)])
 
-    @pandas_udf("string")
-    def cut(texts: pd.Series, starts: pd.Series, ends: pd.Series) -> pd.Series:
-        out = []
-        for text, first, end in zip(texts, starts, ends, strict=True):
-            if text is not None and len(first):
-                places = [m.span() for m in _WORD.finditer(text)]
-                kept, at = [], 0
-                for a, b in zip(first, end, strict=True):
-                    kept.append(text[at:places[a][0]])
-                    at = places[b - 1][1]
-                text = "\n".join([*kept, text[at:]])
-            out.append(text)
-        return pd.Series(out, dtype=object)
-
-    return cut(text, starts, ends)
+    if known is None:
+        rows = _joined_hits(rows, benchmark_windows(benchmark, width))
+        kept = left_of_joined(F.col("carried.text"), F.col("h"))
+    else:
+        kept = left(F.col("text"))
+    return rows.select("carried", F.explode(kept).alias("left")).select(
+        *[(F.col("left") if c == "text" else F.col("carried")[c]).alias(c) for c in docs.columns])
+
+
+def remaining(text: str | None, n_words: int, starts: Sequence[int], ends: Sequence[int]) -> list[str | None]:
+    """The text without the hit words and what stands between them; an empty list if they are all its words."""
+    if not len(starts):
+        return [text]
+    if sum(ends) - sum(starts) == n_words:
+        return []
+    places = [m.span() for m in _WORD.finditer(text)]
+    kept, at = [], 0
+    for a, b in zip(starts, ends, strict=True):
+        kept.append(text[at:places[a][0]])
+        at = places[b - 1][1]
+    return ["\n".join([*kept, text[at:]])]

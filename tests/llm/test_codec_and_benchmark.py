@@ -62,10 +62,12 @@ def test_passages_are_cut_and_clean_documents_kept(spark):
     passage = "One two three four five six seven eight nine ten eleven."
     rows = [(1, f"Before that. {passage} After it."), (2, passage), (3, "Clean, text."), (4, None), (5, "")]
     docs = spark.createDataFrame(rows, "doc_id long, text string").withColumn("row", F.lit(9))
-    cut = decontaminate.remove_passages(docs, spark.createDataFrame([(0, passage)], "item_id long, text string"))
-    assert cut.columns == docs.columns
-    assert {r.doc_id: r.text for r in cut.collect()} == {
-        1: "Before that. \n. After it.", 3: "Clean, text.", 4: None, 5: ""}
+    benchmark = spark.createDataFrame([(0, passage)], "item_id long, text string")
+    for limit in (decontaminate.BROADCAST_BYTES, 0):
+        cut = decontaminate.remove_passages(docs, benchmark, broadcast_bytes=limit)
+        assert cut.columns == docs.columns
+        assert {(r.doc_id, r.text, r.row) for r in cut.collect()} == {
+            (1, "Before that. \n. After it.", 9), (3, "Clean, text.", 9), (4, None, 9), (5, "", 9)}
 
 
 def test_licences_are_found_despite_spelling(spark):
