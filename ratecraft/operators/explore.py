@@ -80,11 +80,9 @@ def summary_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
     """One row per column: kind, n, nulls, and min / quartiles / mean / max for numbers.
 
     Quartiles interpolate linearly between order statistics (1, 2, 3, 4 gives
-    1.75, 2.5, 3.25).  One aggregate gives counts, extremes, means and a
-    distinct-count sketch; columns with few distinct values get their exact
-    quartiles from one more aggregate, near-unique columns by the bracketing
-    search of :mod:`ratecraft.operators.quantiles`, which holds no column in
-    memory.
+    1.75, 2.5, 3.25).  One aggregate gives counts, extremes and means; the
+    quartiles of all columns are then searched together by
+    :mod:`ratecraft.operators.quantiles`, which holds no column in memory.
     """
     columns = list(columns or df.columns)
     numeric = [c for c in columns if _numeric(df, c)]
@@ -98,19 +96,13 @@ def summary_stats(df: DataFrame, columns: Sequence[str] | None = None) -> DataFr
                 F.min(v).alias(f"mn{i}"),
                 F.avg(v).alias(f"av{i}"),
                 F.max(v).alias(f"mx{i}"),
-                F.approx_count_distinct(v, 0.05).alias(f"d{i}"),
             ]
     head = df.agg(*aggs).first()
-    few = [c for c in numeric if head[f"d{columns.index(c)}"] <= quantiles.IN_MEMORY_DISTINCT]
-    quart: dict[str, list] = {}
-    if few:
-        row = df.agg(
-            *[F.percentile(F.col(c).cast("double"), list(QUARTILES)).alias(c) for c in few]
-        ).first()
-        quart.update({c: list(row[c]) if row[c] is not None else [None] * 3 for c in few})
-    for c in numeric:
-        if c not in quart:
-            quart[c] = quantiles.exact_quantiles(df, c, QUARTILES)
+    ranges = {
+        c: (head["_n"] - head[f"nl{i}"], head[f"mn{i}"], head[f"mx{i}"])
+        for i, c in enumerate(columns) if c in numeric
+    }
+    quart = quantiles.exact_quantiles(df, ranges, QUARTILES)
     rows = []
     for i, c in enumerate(columns):
         num = c in numeric

@@ -1,141 +1,73 @@
-"""Exact quantiles with linear interpolation, at any number of distinct values.
+"""Exact quantiles with linear interpolation, at any number of rows and distinct values.
 
-Spark's exact ``percentile`` keeps a count per distinct value of its input,
-which is cheap for ratings but not for near-unique columns such as
-timestamps on a very large log.  Above ``IN_MEMORY_DISTINCT`` distinct
-values the order statistics are found by narrowing instead:
-
-1. One aggregate gives, for every order statistic still open, an approximate
-   bracket from ``percentile_approx`` (rank error at most m / accuracy of the
-   m rows still in play), widened to be sure it holds the wanted rank.
-2. One aggregate counts, per bracket, the rows below it and inside it, so the
-   rank inside the bracket is known exactly.
-3. Once a bracket holds at most ``FINAL_ROWS`` rows, the rows of all such
-   brackets are counted per (bracket, value) and ranked by a running sum
-   partitioned by bracket.
-
-Every pass is a plain aggregate over the column, all open ranks share it,
-and each round shrinks a bracket by about accuracy / 4.
+The order statistics are found by narrowing.  Every one starts between the least and
+the greatest value of its column.  A round cuts that range into bins, counts the rows
+of each bin, and goes on with the bin that holds the wanted rank, until one value is
+left.  A round is one aggregate that all columns and ranks share, and its result has
+at most ``BINS`` + 2 rows for each range, however large the table is.
 """
 
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-IN_MEMORY_DISTINCT = 1_000_000
-ACCURACY = 10_000
-FINAL_ROWS = 200_000
+BINS = 1024
 
 
-def exact_quantiles(df: DataFrame, column: str, probs: Sequence[float]) -> list[float | None]:
-    """Quantiles of the non-NULL values, interpolated linearly between order statistics."""
-    vals = df.select(F.col(column).cast("double").alias("_v")).filter(F.col("_v").isNotNull())
-    head = vals.agg(
-        F.count(F.lit(1)).alias("n"), F.approx_count_distinct("_v", 0.05).alias("d")
-    ).first()
-    n = int(head["n"])
-    if n == 0:
-        return [None for _ in probs]
-    if head["d"] <= IN_MEMORY_DISTINCT:
-        return [float(x) for x in vals.agg(F.percentile("_v", list(probs))).first()[0]]
-    ranks = set()
-    for p in probs:
-        h = (n - 1) * p
-        ranks.update({math.floor(h), math.ceil(h)})
-    stats = order_statistics(vals, n, sorted(ranks))
-    out = []
-    for p in probs:
-        h = (n - 1) * p
-        lo, hi = stats[math.floor(h)], stats[math.ceil(h)]
-        out.append(lo + (h - math.floor(h)) * (hi - lo))
-    return out
+def exact_quantiles(df: DataFrame, ranges: Mapping[str, tuple[int, float, float]],
+                    probs: Sequence[float]) -> dict[str, list[float | None]]:
+    """Quantiles of the non-NULL values of each column, interpolated between order statistics.
 
+    ``ranges`` gives each column's number of non-NULL values, its least and its greatest value.
+    NaN counts as the greatest value; a column without values has None.
+    """
+    places = {c: [(n - 1) * p for p in probs] for c, (n, _, _) in ranges.items() if n}
+    stats = order_statistics(df, {
+        c: (ranges[c][1], ranges[c][2], {r for h in at for r in (math.floor(h), math.ceil(h))})
+        for c, at in places.items()})
 
-def order_statistics(vals: DataFrame, n: int, ranks: Sequence[int],
-                     accuracy: int = ACCURACY, final_rows: int = FINAL_ROWS) -> dict[int, float]:
-    """The values at 0-based ``ranks`` of column ``_v`` (n non-NULL rows)."""
-    v = F.col("_v")
-    # per rank: [lo, hi] bracket (None = unbounded), rows below it, rows inside it
-    state = {k: [None, None, 0, n] for k in ranks}
+    def between(c: str, h: float) -> float:
+        lo, hi = stats[c, math.floor(h)], stats[c, math.ceil(h)]
+        return lo if lo == hi else lo + (h - math.floor(h)) * (hi - lo)
 
-    def inside(lo, hi):
-        c = F.lit(True)
-        if lo is not None:
-            c = c & (v >= F.lit(lo))
-        if hi is not None:
-            c = c & (v <= F.lit(hi))
-        return c
+    return {c: [between(c, h) for h in places[c]] if c in places else [None for _ in probs] for c in ranges}
 
+
+def order_statistics(df: DataFrame, sought: Mapping[str, tuple[float, float, set[int]]]) -> dict[tuple[str, int], float]:
+    """The value at each 0-based rank, from each column's least and greatest value and the ranks sought."""
+    found = {}
+    # column, least and greatest value, and for each rank its place among the rows in between
+    brackets = [(c, float(lo), float(hi), {k: k for k in ranks}) for c, (lo, hi, ranks) in sought.items()]
     while True:
-        open_ranks = [k for k, s in state.items() if s[3] > final_rows]
-        if not open_ranks:
-            break
-        aggs = []
-        qs = {}
-        for i, k in enumerate(open_ranks):
-            lo, hi, below, m = state[k]
-            r = (k - below) / m
-            q_lo, q_hi = r - 2.0 / accuracy, r + 2.0 / accuracy
-            qs[k] = (q_lo, q_hi)
-            x = F.when(inside(lo, hi), v)
-            aggs += [
-                F.percentile_approx(x, [max(q_lo, 0.0), min(q_hi, 1.0)], accuracy).alias(f"p{i}"),
-                F.min(x).alias(f"mn{i}"),
-                F.max(x).alias(f"mx{i}"),
-            ]
-        row = vals.agg(*aggs).first()
-        proposal = {}
-        for i, k in enumerate(open_ranks):
-            q_lo, q_hi = qs[k]
-            p = row[f"p{i}"]
-            new_lo = row[f"mn{i}"] if q_lo <= 0 else p[0]
-            new_hi = row[f"mx{i}"] if q_hi >= 1 else p[1]
-            proposal[k] = (new_lo, new_hi)
-        counts = []
-        for i, k in enumerate(open_ranks):
-            lo, hi, _, _ = state[k]
-            new_lo, new_hi = proposal[k]
-            old = inside(lo, hi)
-            counts += [
-                F.count_if(old & (v < F.lit(new_lo))).alias(f"b{i}"),
-                F.count_if(old & (v >= F.lit(new_lo)) & (v <= F.lit(new_hi))).alias(f"m{i}"),
-            ]
-        row = vals.agg(*counts).first()
-        for i, k in enumerate(open_ranks):
-            lo, hi, below, m = state[k]
-            add, inner = int(row[f"b{i}"]), int(row[f"m{i}"])
-            new_lo, new_hi = proposal[k]
-            if below + add <= k < below + add + inner and inner < m:
-                state[k] = [new_lo, new_hi, below + add, inner]
+        still_open = []
+        for c, lo, hi, places in brackets:
+            if lo == hi or math.isnan(lo):
+                found.update({(c, k): lo for k in places})
             else:
-                # the sketch missed or could not shrink (heavy ties): rank this
-                # bracket directly; ties collapse in the per-value counts
-                state[k] = [lo, hi, below, 0]
+                still_open.append((c, lo, hi, places))
+        if not still_open:
+            return found
+        cells = F.array(*[_cell(i, F.col(c).cast("double"), lo, hi) for i, (c, lo, hi, _) in enumerate(still_open)])
+        counts = (df.select(F.explode(cells).alias("cell")).where("cell is not null").select("cell.*")
+                  .groupBy("bracket", "bin")
+                  .agg(F.count("*").alias("n"), F.min("value").alias("lo"), F.max("value").alias("hi")).collect())
+        brackets, below = [], [0] * len(still_open)
+        for row in sorted(counts, key=lambda r: (r.bracket, r.bin)):
+            c, _, _, places = still_open[row.bracket]
+            start = below[row.bracket]
+            below[row.bracket] += row.n
+            if inside := {k: at - start for k, at in places.items() if start <= at < start + row.n}:
+                brackets.append((c, row.lo, row.hi, inside))
+
 
-    # rank the values inside every bracket in one pass
-    brackets = F.array(
-        *[
-            F.when(inside(s[0], s[1]), F.lit(k))
-            for k, s in state.items()
-        ]
-    )
-    tagged = vals.select(F.explode(brackets).alias("_k"), "_v").filter(F.col("_k").isNotNull())
-    per_value = tagged.groupBy("_k", "_v").agg(F.count(F.lit(1)).alias("_c"))
-    running = Window.partitionBy("_k").orderBy("_v").rowsBetween(
-        Window.unboundedPreceding, Window.currentRow
-    )
-    per_value = per_value.withColumn("_cum", F.sum("_c").over(running))
-    base = F.lit(None).cast("long")
-    for k, s in state.items():
-        base = F.when(F.col("_k") == k, F.lit(k - s[2])).otherwise(base)
-    hits = (
-        per_value.withColumn("_need", base)
-        .filter((F.col("_cum") - F.col("_c") <= F.col("_need")) & (F.col("_cum") > F.col("_need")))
-        .select("_k", "_v")
-        .collect()
-    )
-    return {int(r["_k"]): float(r["_v"]) for r in hits}
+def _cell(bracket: int, value: Column, lo: float, hi: float) -> Column:
+    """Bracket, bin and value of a row, or NULL outside; both ends have their own bins, so every round narrows."""
+    share = F.floor((value - F.lit(lo)) / F.lit(hi - lo) * BINS).cast("long")
+    place = (F.when(value == F.lit(lo), 0).when(value == F.lit(hi), BINS + 1)
+             .otherwise(F.least(F.greatest(share, F.lit(0)), F.lit(BINS - 1)) + 1))
+    return F.when((value >= F.lit(lo)) & (value <= F.lit(hi)),
+                  F.struct(F.lit(bracket).alias("bracket"), place.alias("bin"), value.alias("value")))
