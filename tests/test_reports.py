@@ -11,16 +11,18 @@ from pyspark.sql import functions as F
 
 from compare import differences, duckdb_over
 from ratecraft.operators import explore
-from ratecraft.plans import export_jobs, forest_jobs, model_jobs, profile_jobs, split_jobs
+from ratecraft.plans import context, export_jobs, forest_jobs, model_jobs, profile_jobs, split_jobs
+from ratecraft.plans.folds import FoldSet
+from ratecraft.plans.models import fit_models
 from ratecraft.plans.sql_checks import (
     DISTINCT_COUNTS_SQL,
     LINE_QUARANTINE_SQL,
     PREPARE_FOLDS_FROM_LINES_SQL,
 )
+from ratecraft.plans.workspace import Workspace
 from ratecraft.sources.archives import MOVIES_MEMBER, RATINGS_MEMBER
 
 
-
 @pytest.fixture(scope="module")
 def small(data_root):
     return os.path.join(data_root, "sf0.001")
@@ -96,7 +98,6 @@ def test_fold_laws_hold(spark, small):
 def test_fold_laws_count_lost_and_extra_copies(spark, small):
     from ratecraft.operators.validate import valid_ratings
     from ratecraft.plans.context import typed_folds
-    from ratecraft.plans.folds import FoldSet
     from ratecraft.sources.tables import read_table
 
     fs = typed_folds(spark, small)
@@ -121,6 +122,20 @@ def test_forest_beats_the_mean_on_held_out_ratings(spark, small):
     assert forest.rmse_clamped <= forest.rmse_raw + 1e-12
 
 
+def test_test_ratings_do_not_reach_the_forest(spark, small):
+    known = context.typed_folds(spark, small)
+    flipped = known.folds.withColumn(
+        "rating", F.when(F.col("fold") == "test", 5.5 - F.col("rating")).otherwise(F.col("rating")))
+    scores = []
+    for folds in (known.folds, flipped):
+        ws = Workspace(spark, tempfile.mkdtemp(prefix="ratecraft-forest-"))
+        fitted = fit_models(FoldSet(ws, folds, None, None), "train", "train_")
+        scores.append(forest_jobs.forest_scores(fitted, trees=3).first())
+    one, other = scores
+    assert (one.pred_min, one.pred_max) == pytest.approx((other.pred_min, other.pred_max), abs=1e-9)
+    assert one.rmse_raw != other.rmse_raw
+
+
 def test_archive_folds_equal_line_folds_of_the_extracted_members(spark, small):
     lines = export_jobs.read_archive_lines(spark, small)
     folder = tempfile.mkdtemp(prefix="ratecraft-archive-lines-")
@@ -147,8 +162,6 @@ def test_archive_folds_equal_line_folds_of_the_extracted_members(spark, small):
 
 
 def test_fold_warm_laws_match_brute_force(spark):
-    from ratecraft.plans.folds import FoldSet
-
     # made-up folds: repeated rows, a NULL movie id, keys cold on purpose
     rows = [
         ("train", 1, 1, "d1"), ("train", 2, 2, "d2"), ("train", None, 3, "d1"),
