@@ -89,13 +89,15 @@ def run_stream(
     transform: Callable[[DataFrame], DataFrame],
     sink: EpochSink,
     output_mode: str = "update",
-    max_files: int | None = None,
+    max_files: int = 1000,
 ) -> None:
-    """Process everything available in ``source_path`` and stop (restartable)."""
+    """Process everything available in ``source_path`` and stop (restartable).
+
+    A micro-batch takes at most ``max_files`` files, so a stop during a large
+    backlog repeats only one of them.
+    """
     schema = spark.read.parquet(source_path).schema
-    reader = spark.readStream.schema(schema)
-    if max_files:
-        reader = reader.option("maxFilesPerTrigger", max_files)
+    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     folder, name_filter = _stream_location(ws, source_path)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
