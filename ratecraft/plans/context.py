@@ -4,6 +4,9 @@
 * lines:    ``rating_lines`` and ``movie_lines`` (raw export lines).
 * archives: ``archives`` (zip exports as a binary-file listing).
 
+A folder without these line or archive tables may hold the export files themselves:
+``ratings*.dat`` and ``movies*.dat``, or zip files.
+
 Each kind gets its own workspace, so stages of one input never mix with
 another's.  All functions take the data folder and read ``<name>.parquet``
 tables from it.
@@ -11,8 +14,6 @@ tables from it.
 
 from __future__ import annotations
 
-from urllib.parse import unquote
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -25,20 +26,22 @@ from ratecraft.sources.archives import (
     MOVIES_MEMBER,
     RATINGS_MEMBER,
     archive_batches,
+    archive_lines,
     extract_archives,
+    read_archive_folder,
+    whole_archives,
 )
 from ratecraft.sources.lines import (
     cast_movies,
     classify_rating_lines,
     latest_catalogue,
     parse_movie_lines,
+    read_export_files,
 )
-from ratecraft.sources.tables import read_table, table_path
-
+from ratecraft.sources.tables import has_table, read_table, table_path
 
-# Most sequential extraction jobs over one archive listing; each reads only
-# its own share of the listing's files.
-MAX_ARCHIVE_GROUPS = 64
+# Export files that stand for a line table where a folder has none.
+EXPORT_FILES = {"rating_lines": "ratings*.dat", "movie_lines": "movies*.dat"}
 
 
 def typed_workspace(spark: SparkSession, data_dir: str) -> Workspace:
@@ -67,7 +70,6 @@ def typed_folds(spark: SparkSession, data_dir: str) -> FoldSet:
     checked = typed_checked(spark, data_dir)
     return build_folds(
         ws,
-        None,
         lambda: read_table(spark, data_dir, "movies").select("movieId", "title", "genres"),
         facts=checked.filter(F.col("reason").isNull()),
     )
@@ -81,10 +83,17 @@ def typed_models(spark: SparkSession, data_dir: str) -> FittedModels:
 def lines_workspace(spark: SparkSession, data_dir: str) -> Workspace:
     return Workspace.for_inputs(
         spark, "lines",
-        [table_path(data_dir, "rating_lines"), table_path(data_dir, "movie_lines")],
+        [table_path(data_dir, n) if has_table(spark, data_dir, n) else data_dir for n in EXPORT_FILES],
     )
 
 
+def export_lines(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """A line table, or the lines of the export files that stand for it."""
+    if has_table(spark, data_dir, name):
+        return read_table(spark, data_dir, name)
+    return read_export_files(spark, data_dir, EXPORT_FILES[name])
+
+
 def lines_catalogue(movie_lines: DataFrame, order=("file_name", "line_no")) -> DataFrame:
     return latest_catalogue(cast_movies(parse_movie_lines(movie_lines, order), order), order)
 
@@ -103,7 +112,7 @@ def lines_classified(spark: SparkSession, data_dir: str) -> DataFrame:
     ws = lines_workspace(spark, data_dir)
     return ws.stage(
         "classified_lines",
-        lambda: spread(classify_rating_lines(read_table(spark, data_dir, "rating_lines"))),
+        lambda: spread(classify_rating_lines(export_lines(spark, data_dir, "rating_lines"))),
     )
 
 
@@ -112,8 +121,7 @@ def lines_folds(spark: SparkSession, data_dir: str) -> FoldSet:
     classified = lines_classified(spark, data_dir)
     return build_folds(
         ws,
-        None,
-        lambda: lines_catalogue(read_table(spark, data_dir, "movie_lines")),
+        lambda: lines_catalogue(export_lines(spark, data_dir, "movie_lines")),
         facts=valid_facts(classified),
     )
 
@@ -124,59 +132,43 @@ def lines_models(spark: SparkSession, data_dir: str) -> FittedModels:
 
 # -- zip archives -------------------------------------------------------------
 def archives_workspace(spark: SparkSession, data_dir: str) -> Workspace:
-    return Workspace.for_inputs(spark, "archives", [table_path(data_dir, "archives")])
-
-
-def file_groups(files: list[str], max_groups: int = MAX_ARCHIVE_GROUPS) -> list[list[str]]:
-    """Sorted data files cut into at most ``max_groups`` contiguous groups of near-equal size."""
-    files = sorted(files)
-    if not files:
-        return []
-    g = min(max_groups, len(files))
-    size, extra = divmod(len(files), g)
-    out, at = [], 0
-    for i in range(g):
-        n = size + (1 if i < extra else 0)
-        out.append(files[at:at + n])
-        at += n
-    return out
-
-
-def extracted_archives(spark: SparkSession, data_dir: str,
-                       archives: DataFrame | None = None) -> DataFrame:
-    """Lines and inventory rows of every archive, extracted group by group.
-
-    The listing's data files are cut into at most ``MAX_ARCHIVE_GROUPS``
-    groups; each group is one job that reads only its own files and is
-    written as its own stage, so every archive's bytes are read once and a
-    rerun after a stop opens no archive of a finished group again.  The
-    finished groups are then read back as one table.  A listing given as a
-    DataFrame without files (built in memory) is one group.
+    listed = has_table(spark, data_dir, "archives")
+    return Workspace.for_inputs(spark, "archives", [table_path(data_dir, "archives") if listed else data_dir])
+
+
+def archive_listing(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ``archives`` table, or the zip files of a folder that has no such table."""
+    if has_table(spark, data_dir, "archives"):
+        return read_table(spark, data_dir, "archives")
+    return read_archive_folder(spark, data_dir)
+
+
+def extracted_archives(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lines and an inventory row of every archive.
+
+    Tasks hand over their files as they finish, not at the end of the job.  A run
+    after a stop keeps every archive that these files hold whole and opens only
+    the others.
     """
     ws = archives_workspace(spark, data_dir)
-    if archives is None:
-        # file names come back as encoded addresses
-        files = [unquote(f) for f in read_table(spark, data_dir, "archives").inputFiles()]
-        sources = [lambda fs=fs: spark.read.parquet(*fs) for fs in file_groups(list(files))]
-    else:
-        sources = [lambda: archives]
-    names = [f"extracted/group={i:05d}" for i in range(len(sources))]
-    with archive_batches(spark):
-        for name, source in zip(names, sources):
-            ws.stage(name, lambda source=source: extract_archives(source()))
-    if not names:
-        return spark.createDataFrame([], EXTRACT_SCHEMA)
-    return spark.read.parquet(*[ws.finished(n) for n in names])
-
-
-def archive_lines(extracted: DataFrame) -> DataFrame:
-    return extracted.filter(F.col("kind") == "line").select("path", "member", "line_no", "value")
-
-
-def archive_inventory_rows(extracted: DataFrame) -> DataFrame:
-    return extracted.filter(F.col("kind") == "archive").select(
-        "path", "readable", "has_ratings", "has_movies", "rating_lines", "movie_lines"
-    )
+    listing = archive_listing(spark, data_dir).select("path", "content")
+    earlier = len(ws.children("extracted"))
+    runs = spark.read.schema(f"{EXTRACT_SCHEMA}, run int")
+    if not ws.finished("extracted"):
+        left = listing
+        if earlier:
+            whole = whole_archives(runs.parquet(ws.path("extracted")), listing)
+            left = listing.join(whole, F.col("path").eqNullSafe(F.col("_path")), "left_anti")
+        with archive_batches(spark):
+            (extract_archives(left).write
+             .option("mapreduce.fileoutputcommitter.algorithm.version", "2")
+             .parquet(ws.path(f"extracted/run={earlier}")))
+        earlier += 1
+    rows = runs.parquet(ws.path("extracted"))
+    if earlier > 1:
+        whole = whole_archives(rows, listing)
+        rows = rows.join(whole, F.col("path").eqNullSafe(F.col("_path")) & (F.col("run") == F.col("_run")), "left_semi")
+    return rows.drop("run")
 
 
 def archive_classified(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -201,7 +193,6 @@ def archive_folds(spark: SparkSession, data_dir: str) -> FoldSet:
     classified = archive_classified(spark, data_dir)
     return build_folds(
         ws,
-        None,
         lambda: lines_catalogue(movie_rows, ("path", "line_no")),
         facts=valid_facts(classified),
     )

@@ -16,6 +16,7 @@ from ratecraft.plans.folds import FOLD_COLUMNS
 from ratecraft.plans.model_jobs import ranked_results
 from ratecraft.plans.models import validation_predictions
 from ratecraft.plans.profile_jobs import effect_histograms, profile
+from ratecraft.sources import archives
 from ratecraft.sources import lines as line_parsers
 from ratecraft.sources.tables import read_table
 
@@ -55,12 +56,12 @@ def prepare_folds_from_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def read_archive_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lines of the rating and catalogue members of every readable archive."""
-    return context.archive_lines(context.extracted_archives(spark, data_dir))
+    return archives.archive_lines(context.extracted_archives(spark, data_dir))
 
 
 def archive_inventory(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per archive: readable or not, wanted members present, and their line counts."""
-    return context.archive_inventory_rows(context.extracted_archives(spark, data_dir))
+    return archives.archive_inventory(context.extracted_archives(spark, data_dir))
 
 
 def prepare_folds_from_archives(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -8,8 +8,6 @@ The plan, stage by stage (each stage is written once, see ``Workspace``):
 ``classified_lines``  export lines only: every line with its parse and
                 validation result; valid facts and the quarantine are read
                 from it directly.
-``facts``       only when given valid rows to write: the four rating columns
-                and the UTC day.
 ``outer_flags`` the stratified sample of the facts (read four times below).
 ``outer``       valid rating facts (four columns and the UTC day) split by
                 the warm stratified rule, salt ``outer``, into edx and
@@ -110,21 +108,15 @@ def inner_split(edx: DataFrame, materialise=lambda name, df: df) -> DataFrame:
 
 def build_folds(
     ws: Workspace,
-    valid: Callable[[], DataFrame] | None,
     catalogue: Callable[[], DataFrame],
-    facts: DataFrame | None = None,
+    facts: DataFrame,
 ) -> FoldSet:
     """Run (or resume) the split stages and the enriched folds table.
 
-    ``valid`` gives the valid typed rating rows (userId, movieId, rating,
-    timestamp), written as the ``facts`` stage; or ``facts`` passes rows
-    already read from a written stage with the five fact columns.
+    ``facts`` are the valid rating rows, read from a written stage.
     ``catalogue`` gives one row per movieId with title and genres.
     """
-    if facts is None:
-        facts = ws.stage("facts", lambda: spread(narrow_facts(valid())))
-    else:
-        facts = facts.select(*FACT_COLUMNS)
+    facts = facts.select(*FACT_COLUMNS)
 
     def keep(prefix):
         return lambda name, df: ws.stage(f"{prefix}_{name}", lambda: df)

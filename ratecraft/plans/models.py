@@ -80,15 +80,3 @@ def validation_predictions(fitted: FittedModels) -> DataFrame:
         ).select(*ENRICHED_COLUMNS, "m_effect", "u_effect", "g_effect", "d_effect", "pred")
 
     return fitted.workspace.stage("validation_predictions", build)
-
-
-def effect_table(fitted: FittedModels, name: str) -> DataFrame:
-    return fitted.model.tables[name]
-
-
-def mu_value(fitted: FittedModels) -> float | None:
-    return fitted.model.mu
-
-
-def raw_prediction(fitted: FittedModels, df: DataFrame, terms) -> DataFrame:
-    return fitted.model.predict(df, terms, "pred")

@@ -1,12 +1,12 @@
 """Readers for rating logs and catalogues: typed tables, export lines, zip archives."""
 
 from ratecraft.sources.archives import (
-    ARCHIVE_LINES_SCHEMA,
     MOVIES_MEMBER,
     RATINGS_MEMBER,
     archive_inventory,
+    archive_lines,
+    extract_archives,
     read_archive_folder,
-    read_archive_lines,
 )
 from ratecraft.sources.lines import (
     catalogue_conflicts,
@@ -15,22 +15,24 @@ from ratecraft.sources.lines import (
     latest_catalogue,
     parse_movie_lines,
     parse_rating_lines,
+    read_export_files,
 )
 from ratecraft.sources.tables import read_table, table_path
 
 __all__ = [
-    "ARCHIVE_LINES_SCHEMA",
     "MOVIES_MEMBER",
     "RATINGS_MEMBER",
     "archive_inventory",
+    "archive_lines",
+    "extract_archives",
     "read_archive_folder",
-    "read_archive_lines",
     "cast_movies",
     "catalogue_conflicts",
     "classify_rating_lines",
     "latest_catalogue",
     "parse_movie_lines",
     "parse_rating_lines",
+    "read_export_files",
     "read_table",
     "table_path",
 ]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from compare import differences, duckdb_over
 from ratecraft.operators.validate import valid_ratings
-from ratecraft.plans import ingest
+from ratecraft.plans import context, ingest
 from ratecraft.plans.ingest import CurrentRatings, RatingLog, upsert_latest
 from ratecraft.plans.sql_checks import (
     INGEST_RATING_EXPORTS_SQL, LATEST_RATINGS_SQL, LINE_QUARANTINE_SQL, STREAM_RATING_COUNTS_SQL,
@@ -119,44 +119,46 @@ def test_stream_restart_counts_each_row_once(spark, small, monkeypatch):
     assert len(snapshots) == 2
 
 
-def test_archive_extraction_resumes_without_reopening_finished_groups(spark, small, monkeypatch):
-    from ratecraft.plans import context
-
-    folder = tempfile.mkdtemp(prefix="ratecraft-archives-")
+def test_archives_of_finished_tasks_are_not_opened_again(spark, small, monkeypatch):
+    folder = tempfile.mkdtemp(prefix="ratecraft archives ")
     listing = spark.read.parquet(f"{small}/archives.parquet")
-    n_archives = listing.count()
-    # one archive per file, so every archive is its own extraction group
-    listing.write.option("maxRecordsPerFile", 1).parquet(f"{folder}/archives.parquet")
-    groups = len(context.file_groups(
-        list(spark.read.parquet(f"{folder}/archives.parquet").inputFiles())))
-    assert groups == n_archives > 2
-
-    real = context.extract_archives
-    opened = []
-
-    def stops_on_third_group(df):
-        if len(opened) == 2:
-            raise RuntimeError("stopped")  # a stop in the middle of the run
-        opened.append(1)
-        return real(df)
-
-    monkeypatch.setattr(context, "extract_archives", stops_on_third_group)
-    with pytest.raises(RuntimeError):
-        context.extracted_archives(spark, folder)
-
-    resumed = []
-
-    def counting(df):
-        resumed.append(1)
+    listing.coalesce(1).write.parquet(f"{folder}/archives.parquet")
+    straight = context.extract_archives(listing)
+    full = [r.path for r in straight.filter("kind = 'archive' and rating_lines > 1").orderBy("path").collect()]
+    # what a stopped run leaves: two whole archives, one with lines missing, no mark of success
+    path = F.col("path")
+    left = straight.filter(path.isin(full[:2]) | ((path == full[2]) & (F.coalesce("line_no", F.lit(1)) == 1)))
+    left.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false").parquet(
+        context.archives_workspace(spark, folder).path("extracted/run=0"))
+
+    real, opened = context.extract_archives, []
+
+    def recording(df):
+        opened.extend(r.path for r in df.select("path").collect())
         return real(df)
 
-    monkeypatch.setattr(context, "extract_archives", counting)
-    got = context.extracted_archives(spark, folder)
-    assert len(resumed) == groups - 2
-    again = context.extracted_archives(spark, folder)
-    assert len(resumed) == groups - 2
-    straight = real(listing)
-    cols = ["kind", "path", "member", "line_no", "value", "rating_lines"]
-    assert got.select(*cols).exceptAll(straight.select(*cols)).count() == 0
-    assert straight.select(*cols).exceptAll(again.select(*cols)).count() == 0
-    assert got.filter(F.col("kind") == "archive").count() == n_archives
+    monkeypatch.setattr(context, "extract_archives", recording)
+    for _ in range(2):
+        got = context.extracted_archives(spark, folder)
+        assert sorted(opened) == sorted({r.path for r in listing.select("path").collect()} - set(full[:2]))
+        assert got.exceptAll(straight).count() == 0 and straight.exceptAll(got).count() == 0
+
+
+def test_folds_of_zip_files_equal_those_of_their_listing(spark, small):
+    folder = tempfile.mkdtemp(prefix="ratecraft zips ")
+    for r in spark.read.parquet(f"{small}/archives.parquet").orderBy("path").collect():
+        with open(f"{folder}/{os.path.basename(r.path)}", "wb") as f:
+            f.write(r.content)
+    got, listed = context.archive_folds(spark, folder).folds, context.archive_folds(spark, small).folds
+    assert got.count() == listed.count() > 0 and got.exceptAll(listed).count() == 0
+
+
+def test_folds_of_export_files_equal_those_of_the_line_tables(spark, small):
+    folder = tempfile.mkdtemp(prefix="ratecraft exports ")
+    for table, kind in (("rating_lines", "ratings"), ("movie_lines", "movies")):
+        rows = spark.read.parquet(f"{small}/{table}.parquet").orderBy("file_name", "line_no").collect()
+        for number, name in enumerate(sorted({r.file_name for r in rows})):
+            with open(f"{folder}/{kind}_{number:04d}.dat", "w", newline="") as f:
+                f.writelines(f"{r.value}\n" for r in rows if r.file_name == name)
+    got, tables = context.lines_folds(spark, folder).folds, context.lines_folds(spark, small).folds
+    assert got.count() == tables.count() > 0 and got.exceptAll(tables).count() == 0
