@@ -8,10 +8,12 @@ earliest dart.  Only ranks low enough to fill all coordinates are looked at, so
 the number of darts does not grow with the document.  Two documents agree in a
 coordinate with a probability equal to their weighted Jaccard similarity.
 
-Documents that agree in a whole band of coordinates are compared with one leader
-of that band's group instead of with each other, which keeps the number of pairs
-in proportion to the documents.  Pairs whose signatures are neither clearly
-similar nor clearly different are decided by their shingles.
+Documents that agree in a whole band of coordinates are first compared with one
+leader of that band's group, which settles groups of near copies in proportion to
+their documents.  Pairs whose signatures are neither clearly similar nor clearly
+different are decided by their shingles.  Where a group is still in several classes
+after that, as with texts that share a template, its members are compared with each
+other by their shingles.
 """
 
 from __future__ import annotations
@@ -35,6 +37,9 @@ COORDINATES = BANDS * ROWS
 #: Signature agreement beyond which a pair needs no look at its shingles: four standard deviations.
 MARGIN = 4 * (SIMILARITY * (1 - SIMILARITY) / COORDINATES) ** 0.5
 
+#: Members of a band group that one task compares with as many others.
+BLOCK = 500
+
 _ODD = np.uint64(0x9E3779B97F4A7C15)
 
 
@@ -181,10 +186,88 @@ def near_duplicate_classes(docs: DataFrame, weighted: bool = False) -> DataFrame
         F.col("rep").alias("a"), F.col("leader").alias("b"))
     unsure = judged.where(F.col("agreement") < SIMILARITY + MARGIN).select("rep", "leader")
     links = sure.union(_confirmed(unsure, docs, weighted))
-    found = connected_components(links)
-    return (drawn.select("doc_id", "digest").join(reps.select("digest", "rep"), "digest")
-            .join(found, F.col("rep") == F.col("node"), "left")
-            .select("doc_id", F.coalesce("component", "rep").alias("class_id")))
+    found = saved(connected_components(links))
+    classes = reps.select("rep", "digest").join(found, F.col("rep") == F.col("node"), "left").select(
+        "rep", "digest", F.coalesce("component", "rep").alias("class"))
+    merged = connected_components(_links_between(classes, banded, leaders, docs, weighted))
+    return (drawn.select("doc_id", "digest").join(classes, "digest")
+            .join(merged, F.col("class") == F.col("node"), "left")
+            .select("doc_id", F.coalesce("component", "class").alias("class_id")))
+
+
+def _links_between(classes: DataFrame, banded: DataFrame, leaders: DataFrame, docs: DataFrame,
+                   weighted: bool) -> DataFrame:
+    """``a, b``: classes that hold similar documents of one band group, leaders aside.
+
+    Every pair of a group's members from different classes is looked at.  Large
+    groups are dealt out in blocks, each pair of blocks to a task of its own.
+    """
+    kind = docs.schema["doc_id"].dataType.simpleString()
+    members = (banded.join(leaders.where("n > 2"), ["band", "key"]).where("rep != first.rep")
+               .select("band", "key", "rep").join(classes.select("rep", "class"), "rep"))
+    # bands often hold the same group: one of them is enough
+    open_groups = (members.groupBy("band", "key").agg(
+        F.count("*").alias("n"), F.min("class").alias("low"), F.max("class").alias("high"),
+        F.bit_xor(F.xxhash64("rep")).alias("same")).where("low != high")
+        .groupBy("same", "n").agg(F.min(F.struct("band", "key")).alias("of"))
+        .select("of.*", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks")))
+    members = saved(members.join(open_groups, ["band", "key"])
+                    .withColumn("block", F.pmod(F.xxhash64("rep"), F.col("blocks")).cast("int")))
+
+    @pandas_udf("binary")
+    def elements(texts: pd.Series) -> pd.Series:
+        return pd.Series([_elements(t, weighted).tobytes() for t in texts], dtype=object)
+
+    texts = (docs.select(F.col("doc_id").alias("rep"), "text").join(members.select("rep").distinct(), "rep")
+             .select("rep", elements("text").alias("elements")))
+    dealt = members.withColumn("other", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))).select(
+        "band", "key", F.least("block", "other").alias("p"), F.greatest("block", "other").alias("q"),
+        "block", "class", "rep")
+
+    def compare(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values("block", kind="stable")
+        found = similar_classes([np.frombuffer(e, np.uint64) for e in rows.elements], rows["class"].tolist(),
+                                int((rows.block == rows.p).sum()) if rows.p.iloc[0] < rows.q.iloc[0] else 0)
+        return pd.DataFrame(found, columns=["a", "b"])
+
+    return saved(dealt.join(texts, "rep").groupBy("band", "key", "p", "q").applyInPandas(compare, f"a {kind}, b {kind}"))
+
+
+def _elements(text: str | None, weighted: bool) -> np.ndarray:
+    """The shingles as a set; weighted, the second and later occurrences of one are elements of their own."""
+    found, counts = shingles(text)
+    if not weighted:
+        return found
+    number = np.arange(counts.sum()) - np.repeat(np.cumsum(counts) - counts, counts)
+    with np.errstate(over="ignore"):
+        return _mix(np.repeat(found, counts) + number.astype(np.uint64) * _ODD)
+
+
+def similar_classes(sets: list[np.ndarray], classes: list, split: int = 0) -> list[tuple]:
+    """Pairs of classes that link all those with similar ``sets``; no pair follows from the others.
+
+    With a ``split``, only sets before it are compared with those from it on.
+    """
+    sizes = np.array([len(s) for s in sets])
+    ends = np.cumsum(sizes)
+    names, codes = np.unique(np.concatenate(sets), return_inverse=True)
+    own = np.zeros(len(names), np.int32)
+    labels, found = np.unique(np.array(classes, dtype=object), return_inverse=True)[1], []
+    for i in range(split or len(sets) - 1):
+        after = max(i + 1, split)
+        if (labels[after:] == labels[i]).all():
+            continue
+        mine = codes[ends[i] - sizes[i]:ends[i]]
+        own[mine] = 1
+        start = ends[after - 1]
+        shared = np.add.reduceat(own[codes[start:]], ends[after - 1:-1] - start)
+        own[mine] = 0
+        near = shared >= SIMILARITY * (sizes[i] + sizes[after:] - shared) - 1e-9
+        for j in after + np.flatnonzero(near):
+            if labels[j] != labels[i]:
+                found.append((classes[i], classes[j]))
+                labels[labels == labels[j]] = labels[i]
+    return found
 
 
 def _confirmed(pairs: DataFrame, docs: DataFrame, weighted: bool) -> DataFrame:

@@ -122,3 +122,17 @@ def test_near_duplicates_are_classed_and_others_left_alone(spark):
     assert len(found) == len(rows)
     assert {r.doc_id: r.class_id for r in found} == expected
     assert near_dedup.near_duplicate_classes(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+
+
+def test_near_copies_in_a_family_of_similar_texts_are_found(spark, monkeypatch):
+    """Texts made from one template, about 0.73 alike; 40 pairs of them are 0.81 alike."""
+    monkeypatch.setattr(near_dedup, "BLOCK", 15, raising=False)
+    template = [f"t{i}" for i in range(430)]
+    texts = [template + [f"p{n // 2 if n < 80 else n}x{i}" for i in range(26)] + [f"d{n}x{i}" for i in range(52)]
+             for n in range(200)]
+    sets = [set(zip(*(t[i:] for i in range(near_dedup.SHINGLE)))) for t in texts]
+    expected = {i: min(j for j, b in enumerate(sets) if len(a & b) >= near_dedup.SIMILARITY * len(a | b))
+                for i, a in enumerate(sets)}
+    assert len(set(expected.values())) == 160
+    docs = spark.createDataFrame([(i, " ".join(t)) for i, t in enumerate(texts)], "doc_id long, text string")
+    assert {r.doc_id: r.class_id for r in near_dedup.near_duplicate_classes(docs).collect()} == expected
