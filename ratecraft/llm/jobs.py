@@ -95,7 +95,7 @@ def find_benchmark_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licence that each document is, and the licence notices in it."""
-    return licences.scan_licences(table(spark, data_dir, "documents"), licences.known_digests(spark))
+    return licences.scan_licences(table(spark, data_dir, "documents"), F.broadcast(licences.known_digests(spark)))
 
 
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:

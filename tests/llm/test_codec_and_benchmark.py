@@ -81,3 +81,17 @@ def test_licences_are_found_despite_spelling(spark):
         [(2, None, ("MIT",)), (3, None, ("Apache-2.0",)), (4, None, ()), (5, None, ()), (5, None, ()), (6, None, ())],
         key=lambda r: r[0])
     assert [r.licence for r in found if r.doc_id == 1] == ["MIT"]
+
+
+def test_common_notices_and_long_licences_are_known(spark):
+    rows = [("GPL-3.0", "This work is licensed under the GNU General Public License, version 3."),
+            ("CC-BY-NC-4.0", "Licensed under CC BY-NC 4.0."), ("Apache-2.0", "SPDX-License-Identifier: Apache-2.0"),
+            (None, "MIT"), (None, "Licensed under terms of our own.")]
+    for file, licence in [("BSD", "BSD-3-Clause"), ("Apache-2.0", "Apache-2.0"), ("GPL-2", "GPL-2.0"), ("GPL-3", "GPL-3.0"),
+                          ("LGPL-2.1", "LGPL-2.1"), ("LGPL-3", "LGPL-3.0"), ("MPL-2.0", "MPL-2.0")]:
+        if os.path.exists(path := f"/usr/share/common-licenses/{file}"):
+            with open(path, encoding="utf-8") as text:
+                rows.append((licence, text.read()))
+    docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
+    found = licences.scan_licences(docs, licences.known_digests(spark)).collect()
+    assert {r.doc_id: r.licence for r in found} == {i: licence for i, (licence, _) in enumerate(rows)}
