@@ -35,6 +35,8 @@ SELF_CLOSING = {"p": {"p"}, "li": {"li", "p"}, "dt": {"dt", "dd", "p"}, "dd": {"
 BREAKS = frozenset(("br", "hr"))
 # Elements, and words of a class, id or role, that mark what is not the article.
 ASIDE_ELEMENTS = frozenset("nav footer aside form dialog menu".split())
+# They hold the article; their classes tell what else the page has.
+NEVER_ASIDE = frozenset("html body main article".split())
 ASIDE_NAMES = re.compile(
     r"(?:^|[\s_-])(?:ads?|advert\w*|sponsor\w*|promo\w*|banner|sidebar|comments?|replies|cookies?|consent|notice|alert|"
     r"popup|modal|menu|nav\w*|breadcrumbs?|footer|share|social|related|newsletter|subscribe|widget)(?:$|[\s_-])", re.I)
@@ -71,7 +73,8 @@ def blocks(page: str | None) -> Iterator[tuple[tuple[str, ...], str]]:
             while path and path[-1].rstrip("~") in SELF_CLOSING.get(name, ()):
                 path.pop()
             names = " ".join("".join(n) for n in _NAMES.findall(token["rest"]))
-            path.append(name + "~" * (name in ASIDE_ELEMENTS or bool(ASIDE_NAMES.search(names))))
+            path.append(name + "~" * (
+                name in ASIDE_ELEMENTS or name not in NEVER_ASIDE and bool(ASIDE_NAMES.search(names))))
     yield tuple(path), "".join([*text, page[at:]])
 
 
@@ -159,11 +162,22 @@ def article_place(wrapper: list[Node]) -> list[str]:
     return place
 
 
+def not_aside(found: list[tuple[tuple[str, ...], str]]) -> list[tuple[tuple[str, ...], str]]:
+    """The blocks that are not set aside; where all are, those of the largest element set aside."""
+    kept = [(path, text) for path, text in found if not any(p.endswith("~") for p in path)]
+    if kept or not found:
+        return kept
+    inside: dict[tuple[str, ...], list[tuple[tuple[str, ...], str]]] = {}
+    for path, text in found:
+        k = next(i for i, p in enumerate(path) if p.endswith("~"))
+        inside.setdefault(path[:k + 1], []).append(((*path[:k], path[k].rstrip("~"), *path[k + 1:]), text))
+    return not_aside(max(inside.values(), key=lambda rows: sum(len(text) for _, text in rows)))
+
+
 def main_text(page: str | None, place: Iterable[str]) -> str:
     """The text at ``place``, or, where a page has no such place, all that is not set aside."""
     place = tuple(place)
-    found = [(path, text) for path, text in blocks(page)
-             if text and not text.isspace() and not any(p.endswith("~") for p in path)]
+    found = not_aside([(path, text) for path, text in blocks(page) if text and not text.isspace()])
     inside = [text for path, text in found if path[:len(place)] == place]
     return " ".join(filter(None, map(clean, inside or [text for _, text in found])))
 

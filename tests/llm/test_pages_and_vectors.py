@@ -23,6 +23,13 @@ def test_main_text_of_made_up_pages(spark):
     assert extract_main_text(docs.limit(0)).count() == 0
 
 
+def test_classes_of_the_whole_page_hide_no_text(spark):
+    pages = [(1, '<body class="has-sidebar"><nav>Menu</nav><article class="post comments-open"><p>Text.</article></body>'),
+             (2, '<body><nav>Menu</nav><div class="with social"><p>All the text.</p><div class="ad">Buy</div></div></body>')]
+    docs = spark.createDataFrame([(i, f"https://{i}.example/", t) for i, t in pages], "page_id long, url string, html string")
+    assert {r.page_id: r.text for r in extract_main_text(docs).collect()} == {1: "Text.", 2: "All the text."}
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(700, 24)) * rng.choice([0.1, 1, 5], size=(700, 1))
