@@ -193,7 +193,8 @@ def infer_places(pages: DataFrame) -> DataFrame:
         known: dict[str, list[Node]] = {}
         for batch in batches:
             for host, page in zip(batch.host, batch.html, strict=True):
-                known[host] = aligned(known[host], s) if (s := structure(page)) and host in known else s
+                if (s := structure(page)) or host not in known:  # an empty page tells nothing of its host
+                    known[host] = aligned(known[host], s) if known.get(host) else s
             if len(known) > 5000:
                 yield pd.DataFrame({"host": known.keys(), "wrapper": map(json.dumps, known.values())})
                 known = {}

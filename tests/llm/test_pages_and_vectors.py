@@ -30,6 +30,14 @@ def test_classes_of_the_whole_page_hide_no_text(spark):
     assert {r.page_id: r.text for r in extract_main_text(docs).collect()} == {1: "Text.", 2: "All the text."}
 
 
+def test_an_empty_last_page_leaves_the_wrapper(spark):
+    page = "<body><div>Site title</div><article><p>Text {}.</p></article></body>"
+    pages = [(i, "https://a.example/", page.format(i)) for i in range(3)] + [(3, "https://a.example/", None)]
+    docs = spark.createDataFrame(pages, "page_id long, url string, html string").coalesce(1)
+    assert {r.page_id: r.text for r in extract_main_text(docs).collect()} == {
+        0: "Text 0.", 1: "Text 1.", 2: "Text 2.", 3: ""}
+
+
 def test_search_equals_brute_force(spark):
     rng = np.random.default_rng(5)
     vectors = rng.normal(size=(700, 24)) * rng.choice([0.1, 1, 5], size=(700, 1))
