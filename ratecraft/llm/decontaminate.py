@@ -106,7 +106,7 @@ def merged(windows: Iterable[tuple[int, int]]) -> tuple[list[int], list[int]]:
 def benchmark_windows(benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
     """``window, items``: every distinct window with the ids (as text) of its items.
 
-    Items without an id or without words have no windows.
+    Items without words have no windows; those without an id add windows but no item.
     """
 
     @pandas_udf("array<binary>")
@@ -115,8 +115,7 @@ def benchmark_windows(benchmark: DataFrame, width: int = WIDTH) -> DataFrame:
         return pd.Series([[b" ".join(w[i:i + width]) for i in range(max(1, len(w) - width + 1))] if w else []
                           for w in found])
 
-    return (benchmark.where("item_id is not null")
-            .select(F.col("item_id").cast("string").alias("item"), F.explode(windows("text")).alias("window"))
+    return (benchmark.select(F.col("item_id").cast("string").alias("item"), F.explode(windows("text")).alias("window"))
             .groupBy("window").agg(F.sort_array(F.collect_set("item")).alias("items")))
 
 

@@ -58,6 +58,14 @@ def test_benchmark_hits_match_the_definition_either_way(spark):
         assert sorted(found, key=str) == expected
 
 
+def test_items_without_an_id_count_too(spark):
+    benchmark = spark.createDataFrame([(None, "a b c")], "item_id long, text string")
+    docs = spark.createDataFrame([(1, "x a b c y")], "doc_id long, text string")
+    for limit in (decontaminate.BROADCAST_BYTES, 0):
+        row = decontaminate.find_hits(docs, benchmark, broadcast_bytes=limit).first()
+        assert (row.starts, row.ends, row["items"]) == ([1], [4], [])
+
+
 def test_passages_are_cut_and_clean_documents_kept(spark):
     passage = "One two three four five six seven eight nine ten eleven."
     rows = [(1, f"Before that. {passage} After it."), (2, passage), (3, "Clean, text."), (4, None), (5, "")]
