@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.llm import (
-    decontaminate, exact_topk, html_wrappers, licences, line_dedup, near_dedup, quality, sentencepiece_codec,
-    suffix_dedup, toxicity,
+    decontaminate, exact_topk, fill_in_middle, html_wrappers, licences, line_dedup, near_dedup, quality, quality_rules,
+    sentencepiece_codec, spelling, suffix_dedup, toxicity,
 )
 from ratecraft.llm.labelled import id_bucket
 
@@ -101,3 +101,23 @@ def scan_licences(spark: SparkSession, data_dir: str) -> DataFrame:
 def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document without the three-line passages that an earlier one holds."""
     return line_dedup.dedupe_lines(table(spark, data_dir, "documents"))
+
+
+def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Counts over every document, and whether the quality rules keep it."""
+    docs = table(spark, data_dir, "documents")
+    rules = quality_rules.fit_rules(docs, table(spark, data_dir, "labels"))
+    return quality_rules.apply_rules(docs, rules).select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
+
+
+def move_middles(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document with its middle moved to the end; digests of the result and of the text restored from it."""
+    made = fill_in_middle.fill_in_middle(table(spark, data_dir, "documents"))
+    text = fill_in_middle.restored(F.col("output"), F.col("form"))
+    return made.select("doc_id", "n", "form", "prefix_chars", "middle_chars",
+                       F.sha2("output", 256).alias("output_sha256"), F.sha2(text, 256).alias("restored_sha256"))
+
+
+def group_spelling_variants(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The words of all documents, each with the frequent word that it is a variant of."""
+    return spelling.group_variants(spelling.words_of(table(spark, data_dir, "documents")))
