@@ -3,6 +3,8 @@
 import random
 
 import numpy as np
+import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 
 from ratecraft.llm import near_dedup, suffix_dedup
@@ -28,7 +30,13 @@ def removed_by_definition(rows, length=suffix_dedup.LENGTH):
     return sorted(out, key=str)
 
 
-def test_repeated_passages_match_the_definition(spark):
+@pytest.mark.parametrize("pack, stretch, share", [(8 << 20, 1 << 20, 24 << 20), (2000, 700, 5000), (300, 90, 9000)])
+def test_repeated_passages_match_the_definition(spark, monkeypatch, pack, stretch, share):
+    """In one pack, and in many whose bounds fall within documents with the same id and within long texts."""
+    monkeypatch.setattr(suffix_dedup, "PACK_BYTES", pack)
+    monkeypatch.setattr(suffix_dedup, "STRETCH_BYTES", stretch)
+    monkeypatch.setattr(suffix_dedup, "SHARE_BYTES", share)
+    cloudpickle.register_pickle_by_value(suffix_dedup)  # so that workers see the sizes set here
     rng = random.Random(4)
     base = [" ".join(rng.choices(["alpha", "be", "gamma", "délta", "to"], k=50)) for _ in range(8)]
     rows = []
@@ -39,26 +47,42 @@ def test_repeated_passages_match_the_definition(spark):
             a = rng.randint(0, len(b))
             text += b[a:rng.randint(a, len(b))] + rng.choice(["", "x", str(i)])
         rows.append((rng.randint(0, 120) if i % 40 else None, text if i % 31 else None))
+    rows += [(55, base[k % 8] + base[k % 3]) for k in range(20)]
     rows += [(900, "ab" * 200), (901, "ab" * 100), (902, "a" * 300), (903, "a" * 51), (904, "a" * 49)]
-    found = suffix_dedup.remove_repeats(spark.createDataFrame(rows, "doc_id long, text string").repartition(5))
-    assert sorted([(r.doc_id, bytes(r.kept)) for r in found.collect()], key=str) == removed_by_definition(rows)
+    docs = spark.createDataFrame([(*r, b"x") for r in rows], "doc_id long, text string, ids binary").repartition(5)
+    found = suffix_dedup.remove_repeats(docs).collect()
+    cloudpickle.unregister_pickle_by_value(suffix_dedup)
+    assert sorted([(r.doc_id, bytes(r.kept)) for r in found], key=str) == removed_by_definition(rows)
+    for r in found:
+        assert r.n_bytes == len(r.kept) + sum(r.ends) - sum(r.starts)
+        assert all(end < start for end, start in zip(r.ends, r.starts[1:]))
 
 
 def test_repeated_passages_of_an_empty_table(spark):
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
-def test_levels_keep_the_least_document():
-    family, rng, least = suffix_dedup.SuffixFamily(), np.random.default_rng(2), {}
-    for batch in range(20):
+def test_a_very_long_text_is_cut_like_others(spark):
+    rng = np.random.default_rng(6)
+    passage = "".join(map(chr, rng.integers(97, 123, 3000)))
+    long = "".join(map(chr, rng.integers(97, 123, 12_000_000)))
+    docs = spark.createDataFrame([(1, passage), (2, long[:6_000_000] + passage + long[6_000_000:]), (3, long[-70:])],
+                                 "doc_id long, text string")
+    found = {r.doc_id: r for r in suffix_dedup.remove_repeats(docs).collect()}
+    assert (found[2].starts, found[2].ends) == ([6_000_000], [6_003_000])
+    assert bytes(found[2].kept) == long.encode() and bytes(found[3].kept) == b""
+
+
+def test_levels_know_all_earlier_suffixes():
+    family, rng, seen = suffix_dedup.SuffixFamily(), np.random.default_rng(2), set()
+    for _ in range(20):
         names = np.unique(rng.integers(0, 500, 60).astype(np.uint64))
-        docs = rng.integers(0, 1000, len(names))
-        family.add((names, docs, names))
+        batch = names, (names % 7).astype(np.uint32)
+        assert family.known(batch).tolist() == [n in seen for n in names.tolist()]
+        family.add(batch)
+        seen |= set(names.tolist())
         assert len(family.levels) <= 6
-        for n, d in zip(names.tolist(), docs.tolist()):
-            least[n] = min(d, least.get(n, d))
-    names, docs, _ = family.whole()
-    assert dict(zip(names.tolist(), docs.tolist())) == least
+    assert not family.known((names, batch[1] + np.uint32(1))).any()  # both hashes have to match
 
 
 def lines_by_definition(rows, window=3):
