@@ -4,7 +4,8 @@ A text is cut into units that no vocabulary piece can straddle.  Within a unit a
 agenda of adjacent symbol pairs, ordered by the score of the piece they would
 make and then from left to right, merges one pair at a time until no pair is in
 the vocabulary.  Characters without a piece become byte pieces.  The agendas of
-all new units of an Arrow batch advance together, as arrays.
+all new units of an Arrow batch advance together, as arrays; a long unit has a heap
+for its agenda, since it takes as many steps as it has characters.
 
 Texts repeat most of their words, so the result of a unit is remembered.  Every
 unit is also encoded and decoded by the sentencepiece library when it is first
@@ -16,7 +17,8 @@ from __future__ import annotations
 import re
 from collections import defaultdict
 from collections.abc import Iterable, Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
+from heapq import heapify, heappop, heappush
 from itertools import chain
 
 import numpy as np
@@ -33,6 +35,8 @@ SPACE = "▁"
 REMEMBERED = 50_000
 #: Longer units are encoded anew each time.
 LONGEST_REMEMBERED = 64
+#: Longer units get an agenda of their own.
+LONGEST_TOGETHER = 256
 #: Texts encoded at a time.
 ENCODED_TOGETHER = 500
 #: An agenda entry is its pair's rank times this, plus its place.
@@ -151,6 +155,40 @@ class PieceCodec:
         out = out.tolist()
         return [out[a:b] for a, b in zip([0, *bounds], bounds)]
 
+    @cached_property
+    def _made(self) -> dict[int, tuple[int, int]]:
+        """Rank and piece of each pair of symbols that makes one."""
+        return dict(zip(self._pairs.tolist(), zip(self._rank_of_pair.tolist(), self._piece_of_pair.tolist()), strict=True))
+
+    def merge_long(self, unit: str) -> list[int]:
+        """The ids of one unit of any length: a heap of pairs over a list of linked symbols."""
+        chars = np.frombuffer(unit.encode("utf-32-le", "replace"), np.uint32)
+        symbol = self._symbol_of_char[chars].tolist()
+        n, made, width = len(symbol), self._made, self._width
+        before, after = list(range(-1, n - 1)), list(range(1, n + 1))
+
+        def pair(left: int, right: int) -> tuple[int, int] | None:
+            return made.get(symbol[left] * width + symbol[right]) if symbol[left] >= 0 <= symbol[right] else None
+
+        # an entry holds for as long as its place and the next still make its piece
+        agenda = [(p[0], i, p[1], i + 1) for i in range(n - 1) if (p := pair(i, i + 1))]
+        heapify(agenda)
+        gone = bytearray(n)
+        while agenda:
+            _, left, piece, right = heappop(agenda)
+            if gone[left] or after[left] != right or (p := pair(left, right)) is None or p[1] != piece:
+                continue
+            symbol[left], gone[right] = piece, 1
+            after[left] = following = after[right]
+            if following < n:
+                before[following] = left
+                if p := pair(left, following):
+                    heappush(agenda, (p[0], left, p[1], following))
+            if (previous := before[left]) >= 0 and (p := pair(previous, left)):
+                heappush(agenda, (p[0], previous, p[1], left))
+        left = [i for i in range(n) if not gone[i]]
+        return self._with_bytes([symbol[i] for i in left], chars[left].tolist(), [len(left)])[0]
+
     def _with_bytes(self, symbols: list[int], chars: list[int], bounds: list[int]) -> list[list[int]]:
         """Cut into units, with byte pieces for the characters that have no piece."""
         out = []
@@ -181,7 +219,9 @@ class PieceCodec:
 
     def _learn(self, units: list[str]) -> dict[str, str]:
         """Encode and decode new units with the agenda, and hold both against the library."""
-        ids = self.merge(units)
+        short = [u for u in units if len(u) <= LONGEST_TOGETHER]
+        together = dict(zip(short, self.merge(short), strict=True)) if short else {}
+        ids = [together[u] if u in together else self.merge_long(u) for u in units]
         # behind a line feed, a unit stands for the library as it does inside a text
         theirs = self.library.encode(["\n" + u.replace(SPACE, " ") for u in units], num_threads=1)
         skip = len(self.library.encode("\n"))

@@ -9,7 +9,7 @@ import sentencepiece
 from pyspark.sql import functions as F
 
 from ratecraft.llm import decontaminate, licences
-from ratecraft.llm.sentencepiece_codec import encode_decode
+from ratecraft.llm.sentencepiece_codec import PieceCodec, encode_decode
 
 MODEL = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "piece_bpe_32k.model")
 
@@ -103,3 +103,12 @@ def test_common_notices_and_long_licences_are_known(spark):
     docs = spark.createDataFrame([(i, t) for i, (_, t) in enumerate(rows)], "doc_id long, text string")
     found = licences.scan_licences(docs, licences.known_digests(spark)).collect()
     assert {r.doc_id: r.licence for r in found} == {i: licence for i, (licence, _) in enumerate(rows)}
+
+
+def test_long_text_without_spaces_equals_the_library():
+    """An embedded file of a million random characters."""
+    model = open(os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model"), "rb").read()
+    codec, rng = PieceCodec(model), random.Random(2)
+    for text in ("".join(rng.choices("abcdefghijABCDEF0123456789+/é語", k=1_000_000)), "a" * 3000 + "語" * 3000):
+        expected = [*codec.library.encode(text), codec.library.eos_id()]
+        assert codec.encode_batch([text]) == [(len(expected), " ".join(map(str, expected)), codec.library.decode(expected))]

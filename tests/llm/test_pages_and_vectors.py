@@ -1,9 +1,11 @@
 """Main text of pages made up for the test, and exact search against brute force."""
 
 import numpy as np
+import pytest
 from pyspark.sql import functions as F
 
 from ratecraft.llm.exact_topk import quantised, top_products
+from ratecraft.llm import html_wrappers
 from ratecraft.llm.html_wrappers import extract_main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
@@ -53,3 +55,43 @@ def test_search_equals_brute_force(spark):
         expected += [(q, rank, c, -s) for rank, (s, c) in enumerate(others, 1)]
     assert sorted(map(tuple, found.collect())) == expected
     assert top_products(table.limit(0).select("vec_id", F.lit(None).cast("array<long>").alias("vector")), F.lit(True)).count() == 0
+
+
+@pytest.mark.parametrize("page, expected", [
+    ("<p>One.</p><svg-icon></svg-icon><p>Two.</p>", "One. Two."),
+    ('<p>One.</p><svg class="i"/><p>Two.</p>', "One. Two."),
+    ('<article><h2 id="related-work">Related work</h2><p id="share">Text.</p></article>', "Related work Text."),
+    ("<header>Site</header><p>Short.</p>", "Short."),
+    ("<article><header><h1>Title</h1></header><p>Text.</p></article>", "Title Text."),
+    ("<head><title>T</title><body><p>Head left open.</p></body>", "Head left open."),
+    ("<p>A</b> b</p></div></p><p>c", "A b c"),
+    ("<nav><p>All is menu</p></nav>", "All is menu"),
+    ("<div>" * 5000 + "Deep." + "</div>" * 5000 + "<p>After.", "Deep. After."),
+    ("<article>" + "<div>" * 300 + "Deep.<nav>Menu</nav>" + "</div>" * 300 + "</article>", "Deep."),
+    ("<p>word</p>" * 20000, " ".join(["word"] * 20000)),
+])
+def test_single_pages(spark, page, expected):
+    docs = spark.createDataFrame([(1, None, page)], "page_id long, url string, html string")
+    assert [r.text for r in extract_main_text(docs).collect()] == [expected]
+
+
+@pytest.mark.parametrize("limit", [html_wrappers.BROADCAST_BYTES, 0])
+def test_lines_that_all_pages_of_a_site_share_go(spark, monkeypatch, limit):
+    monkeypatch.setattr(html_wrappers, "BROADCAST_BYTES", limit)
+    page = "<article><h1>Title {}</h1><p>Text {}.</p><p>Follow us</p></article>"
+    pages = [(i, "https://a.example/", page.format(i, i)) for i in range(30)]
+    pages += [(100 + i, "https://same.example/", "<article><p>Always this.</p></article>") for i in range(30)]
+    pages += [(200 + i, "https://small.example/", page.format(i, i)) for i in range(3)]
+    docs = spark.createDataFrame(pages, "page_id long, url string, html string").repartition(4)
+    found = {r.page_id: r.text for r in extract_main_text(docs).collect()}
+    assert found == {i: f"Title {i} Text {i}." for i in range(30)} | {100 + i: "Always this." for i in range(30)} | {
+        200 + i: f"Title {i} Text {i}. Follow us" for i in range(3)}
+
+
+def test_wrappers_of_unlike_pages_stay_small():
+    rng, wrapper = np.random.default_rng(1), []
+    for _ in range(300):
+        names = rng.choice(["div", "p", "h2", "ul", "table", "section"], 60)
+        page = html_wrappers.structure("".join(f"<{n}>x</{n}>" for n in names))
+        wrapper = html_wrappers.aligned(wrapper, page) if wrapper else page
+    assert len(wrapper) <= html_wrappers.WIDEST
