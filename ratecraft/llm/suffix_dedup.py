@@ -42,6 +42,8 @@ STRETCH_BYTES = 1024 * 1024
 SHARE_BYTES = 24 * 1024 * 1024
 #: Text sorted by one task.
 SORTED_BYTES = 64 * 1024 * 1024
+#: Spark's limit on the buckets of a table.
+MOST_BUCKETS = 100_000
 NO_ID = np.iinfo(np.int64).max
 RESULT = "doc_id long, n_bytes long, starts array<long>, ends array<long>, kept binary"
 
@@ -235,8 +237,9 @@ def _opened(row) -> Pack:
 def _scanned(packs: DataFrame, shares: int, suffixes: Callable[[Pack, object], tuple], by_seed: bool) -> DataFrame:
     """One round through the families: ``pack, found`` with what each pack learns about its suffixes.
 
-    ``suffixes`` gives second hashes, names and document ids of a pack.  A pack learns
-    which names an earlier pack has.  With ``by_seed`` the second hashes are seeds,
+    ``suffixes`` gives second hashes, names and document ids of a pack.  The second
+    hash decides on the task, so suffixes meet only where both hashes agree.  A pack
+    learns which names an earlier pack has.  With ``by_seed`` the second hashes are seeds,
     and the pack learns which of its other names share their seed with another name.
     """
 
@@ -249,15 +252,20 @@ def _scanned(packs: DataFrame, shares: int, suffixes: Callable[[Pack, object], t
                 share = (seeds % np.uint64(shares)).astype(np.int64)
                 order = np.argsort(share, kind="stable")
                 bounds = np.searchsorted(share[order], np.arange(shares + 1))
-                rows = [(int(i), row.pack, row.alone, _planes(names[some]), _planes((seeds[some] >> np.uint64(32)).astype(np.uint32)))
+                rows = [(int(i), row.pack, row.alone, _planes(names[some]),
+                         _planes((seeds[some] >> np.uint64(32)).astype(np.uint32)) if by_seed else b"")
                         for i in np.flatnonzero(np.diff(bounds)) for some in [order[bounds[i]:bounds[i + 1]]]]
                 yield pd.DataFrame(rows, columns=["share", "pack", "alone", "names", "marks"])
 
+    def opened(r) -> Suffixes:
+        names = _numbers(r.names, np.uint64)
+        return names, _numbers(r.marks, np.uint32) if by_seed else names.astype(np.uint32)
+
     def scan(rows: pd.DataFrame) -> pd.DataFrame:
         family, waiting, group, found = SuffixFamily(), [], None, []
         rows = rows.sort_values("pack")
         for r in rows.itertuples(index=False):
-            batch = _numbers(r.names, np.uint64), _numbers(r.marks, np.uint32)
+            batch = opened(r)
             own = r.alone if isinstance(r.alone, str) else None
             if own is None or own != group:  # packs of one id join the levels only after the last of them
                 for held in waiting:
@@ -272,8 +280,8 @@ def _scanned(packs: DataFrame, shares: int, suffixes: Callable[[Pack, object], t
         del family
         out = []
         for r, known in zip(rows.itertuples(index=False), found, strict=True):
-            names = _numbers(r.names, np.uint64)
-            open_ = ~known & _in(_numbers(r.marks, np.uint32), repeated)
+            names, marks = opened(r)
+            open_ = ~known & _in(marks, repeated)
             if known.any() or open_.any():
                 out.append((r.pack, names[known].tobytes(), names[open_].tobytes()))
         return pd.DataFrame(out, columns=["pack", "names", "open"])
@@ -311,9 +319,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     short_batches(spark)
     size = docs.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     shares = int(size // SHARE_BYTES) + 1
-    path = f"{checkpoint_root(spark)}/ratecraft-llm/packs-{uuid.uuid4().hex}"
-    _packs(docs, size).write.parquet(path)
-    packs = spark.read.parquet(path)
+    # stored by pack, so that later rounds bring their findings to the texts, not the texts to them
+    buckets = min(MOST_BUCKETS, max(int(spark.conf.get("spark.sql.shuffle.partitions")), int(size // SORTED_BYTES) + 1))
+    name = f"packs_{uuid.uuid4().hex}"
+    (_packs(docs, size).write.bucketBy(buckets, "pack").format("parquet")
+     .option("path", f"{checkpoint_root(spark)}/ratecraft-llm/{name}").saveAsTable(name))
+    packs = spark.table(name)
+    spark.sql(f"DROP TABLE {name}")  # the files stay; only their name leaves the catalogue
 
     def runs(pack: Pack, _) -> tuple:
         first, _, seeds, names = pack.runs()

@@ -60,6 +60,7 @@ def test_repeated_passages_match_the_definition(spark, monkeypatch, pack, stretc
 
 def test_repeated_passages_of_an_empty_table(spark):
     assert suffix_dedup.remove_repeats(spark.createDataFrame([], "doc_id long, text string")).count() == 0
+    assert not [t for t in spark.catalog.listTables() if t.name.startswith("packs_")]
 
 
 def test_a_very_long_text_is_cut_like_others(spark):
