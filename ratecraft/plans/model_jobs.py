@@ -78,11 +78,11 @@ def date_effects(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def residual_effect(spark: SparkSession, data_dir: str, key: str = "genres",
-                    earlier: tuple[str, ...] = ("movie", "user")) -> DataFrame:
-    """Generic effect step on train: per key value, the mean residual and the row count."""
+                    earlier: tuple[str, ...] = ("movie", "user"), folds: tuple[str, ...] = ("train",)) -> DataFrame:
+    """Generic effect step on the rows of ``folds``: per key value, the mean residual and the row count."""
     fitted = typed_models(spark, data_dir)
     out = fit_residual(
-        fitted.folds.train, key, fitted.model.mu, fitted.model.pairs(earlier), "rating", "effect"
+        fitted.folds.fold(*folds), key, fitted.model.mu, fitted.model.pairs(earlier), "rating", "effect"
     )
     return out.select(F.col(key).cast("string").alias("key_value"), "effect", "n")
 

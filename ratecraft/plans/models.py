@@ -37,11 +37,15 @@ class FittedModels:
         return self.folds.workspace
 
 
+def train_mean(folds: FoldSet) -> float | None:
+    """mu, the mean train rating (written)."""
+    return folds.workspace.stage("mu", lambda: global_mean(folds.train)).first()["mu"]
+
+
 def fit_models(folds: FoldSet, time_fold: str = "edx", prefix: str = "") -> FittedModels:
     """Fit mu and the entity terms on train and the time terms on ``time_fold``."""
     ws = folds.workspace
-    mu_table = ws.stage("mu", lambda: global_mean(folds.train))
-    mu = mu_table.first()["mu"]
+    mu = train_mean(folds)
 
     def keep(name, df):
         return ws.stage(f"effect_{name}", lambda: df)
