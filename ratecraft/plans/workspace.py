@@ -20,12 +20,13 @@ import hashlib
 import os
 import tempfile
 import uuid
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 #: Raise it only when the meaning of what logs and streams keep changes: they then start anew.
-STATE_FORMAT = "1"
+STATE_FORMAT = "2"
 #: Parts of the package that no stage depends on.
 NOT_IN_STAGES = ("llm", "sql_checks.py")
 
@@ -66,6 +67,22 @@ def checkpoint_root(spark: SparkSession) -> str:
     return root
 
 
+def names_table(spark: SparkSession, names: Collection[str]) -> DataFrame:
+    return spark.createDataFrame([(n,) for n in names], "name string").coalesce(1)
+
+
+def changed_names(known: DataFrame, names: Collection[str]) -> tuple[list[str], bool]:
+    """The ``names`` that ``known`` lacks, and whether ``known`` has others that are gone.
+
+    Only what changed comes to the driver.
+    """
+    now = names_table(known.sparkSession, names).withColumn("now", F.lit(True))
+    both = known.withColumn("known", F.lit(True)).join(now, "name", "full_outer")
+    gone, new = F.count_if(F.col("now").isNull()), F.collect_list(F.when(F.col("known").isNull(), F.col("name")))
+    changed = both.agg(gone.alias("gone"), new.alias("new")).first()
+    return changed["new"], changed["gone"] > 0
+
+
 class Workspace:
     """Named Parquet stages under one root folder."""
 
@@ -105,20 +122,23 @@ class Workspace:
         p = self._Path(path)
         return p.getFileSystem(self._conf), p
 
+    def files(self, path: str) -> dict[str, str]:
+        """The files of a table as they are now: path by a name of path, size and modification time."""
+        fs, p = self._fs(path)
+        found, files = {}, fs.listFiles(p, True)
+        while files.hasNext():
+            status = files.next()
+            file = status.getPath()
+            if not file.getName().startswith(("_", ".")):
+                found[f"{file}:{status.getLen()}:{status.getModificationTime()}"] = file.toString()
+        return found
+
     def _fingerprint(self, path: str) -> str:
         fs, p = self._fs(path)
         qualified = fs.makeQualified(p).toString()
         if not fs.exists(p):
             return f"{qualified}:missing"
-        found, files = [], fs.listFiles(p, True)
-        while files.hasNext():
-            status = files.next()
-            found.append(f"{status.getPath()}:{status.getLen()}:{status.getModificationTime()}")
-        return "\n".join([qualified, *sorted(found)])
-
-    def file_id(self, path: str) -> str:
-        """A name for a file as it is now: its path, size and modification time."""
-        return self._fingerprint(path)
+        return "\n".join([qualified, *sorted(self.files(path))])
 
     # -- stages -------------------------------------------------------------
     def path(self, name: str) -> str:

@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 
 from ratecraft.functions.calendar import day_key
 from ratecraft.functions.rules import is_valid_rating
-from ratecraft.plans.workspace import Workspace
+from ratecraft.plans.workspace import Workspace, changed_names, names_table
 from ratecraft.sources.lines import classify_rating_lines
 from ratecraft.sources.tables import table_path
 
@@ -144,24 +144,47 @@ def movie_sums_stream(stream: DataFrame) -> DataFrame:
     )
 
 
-def _ratings_ws(spark: SparkSession, data_dir: str, kind: str) -> tuple[Workspace, str]:
+def run_over_ratings(spark: SparkSession, data_dir: str, kind: str, name: str,
+                     transform: Callable[[DataFrame], DataFrame]) -> EpochSink:
+    """Bring a running aggregate over the rating log up to date; returns its sink.
+
+    A stream never takes back what it has counted.  So the files it has read are
+    listed, and where one of them has been rewritten or deleted, a new stream starts
+    over the files that the log has now, with a state of its own.
+    """
     path = table_path(data_dir, "ratings")
-    return Workspace.for_paths(spark, kind, [path]), path
+    first = ws = Workspace.for_paths(spark, kind, [path])
+    if later := first.children("anew"):
+        ws = Workspace(spark, first.path(later[-1]))
+
+    def note(known: str | None) -> bool:
+        """List the files that are there; False where a listed one is gone."""
+        files = ws.files(path)
+        new, gone = changed_names(ws.read(known), files) if known else (files, False)
+        if new and not gone:
+            ws.stage(f"files/{len(ws.children('files')):09d}", lambda: names_table(spark, files))
+        return not gone
+
+    def noted() -> str | None:
+        return next((f for f in reversed(ws.children("files")) if ws.finished(f)), None)
+
+    if not note(noted()):
+        ws = Workspace(spark, first.path(f"anew/{len(later) + 1:09d}"))
+        note(None)
+    sink = EpochSink(ws, name)
+    run_stream(spark, ws, path, transform, sink)
+    note(noted())  # the stream may have read files that came while it ran
+    return sink
 
 
 def stream_rating_counts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Running count of valid ratings per rating value over the streamed rating log."""
-    ws, path = _ratings_ws(spark, data_dir, "stream-rating-counts")
-    sink = EpochSink(ws, "counts")
-    run_stream(spark, ws, path, rating_counts_stream, sink)
-    return sink.latest(["rating"])
+    return run_over_ratings(spark, data_dir, "stream-rating-counts", "counts", rating_counts_stream).latest(["rating"])
 
 
 def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per UTC day: ratings, distinct members and mean rating, late rows included."""
-    ws, path = _ratings_ws(spark, data_dir, "stream-daily-activity")
-    sink = EpochSink(ws, "pairs")
-    run_stream(spark, ws, path, daily_pairs_stream, sink)
+    sink = run_over_ratings(spark, data_dir, "stream-daily-activity", "pairs", daily_pairs_stream)
     pairs = sink.latest(["timestamp_date", "userId"])
     return pairs.groupBy("timestamp_date").agg(
         F.sum("n").cast("long").alias("n_ratings"),
@@ -172,10 +195,7 @@ def stream_daily_activity(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def stream_movie_effects(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each movie's mean rating minus the overall mean, kept current as ratings stream in."""
-    ws, path = _ratings_ws(spark, data_dir, "stream-movie-effects")
-    sink = EpochSink(ws, "movies")
-    run_stream(spark, ws, path, movie_sums_stream, sink)
-    movies = sink.latest(["movieId"])
+    movies = run_over_ratings(spark, data_dir, "stream-movie-effects", "movies", movie_sums_stream).latest(["movieId"])
     total = movies.agg(F.sum("s").alias("s"), F.sum("n").alias("n")).first()
     mu = total["s"] / total["n"] if total["n"] else None
     return movies.select(

@@ -7,6 +7,7 @@ temporary folder per test, so a run can add files between restarts.
 import os
 import tempfile
 
+import duckdb
 import pytest
 from pyspark.sql import functions as F
 
@@ -119,6 +120,28 @@ def test_stream_restart_counts_each_row_once(spark, small, monkeypatch):
     assert len(snapshots) == 2
 
 
+def test_results_follow_a_log_whose_files_are_rewritten_or_deleted(spark, small):
+    folder = tempfile.mkdtemp(prefix="ratecraft rewritten ")
+    table = f"{folder}/ratings.parquet"
+    rows = spark.read.parquet(f"{small}/ratings.parquet").limit(600).toPandas()
+
+    def write(parts):
+        for old in os.listdir(table) if os.path.isdir(table) else ():
+            os.remove(f"{table}/{old}")
+        os.makedirs(table, exist_ok=True)
+        for name, part in parts.items():
+            part.to_parquet(f"{table}/{name}.parquet", index=False)
+
+    for parts in ({"a": rows[:300], "b": rows[300:]}, {"c": rows[:200], "d": rows[200:]}, {"c": rows[:200]},
+                  {"c": rows[:200], "e": rows[500:]}):
+        write(parts)
+        for _ in range(2):
+            con = duckdb.connect()
+            con.execute(f"CREATE VIEW ratings AS SELECT * FROM read_parquet('{table}/*.parquet')")
+            assert differences(ingest.latest_ratings(spark, folder), LATEST_RATINGS_SQL, con) == []
+            assert differences(stream_jobs.stream_rating_counts(spark, folder), STREAM_RATING_COUNTS_SQL, con) == []
+
+
 def test_archives_of_finished_tasks_are_not_opened_again(spark, small, monkeypatch):
     folder = tempfile.mkdtemp(prefix="ratecraft archives ")
     listing = spark.read.parquet(f"{small}/archives.parquet")
