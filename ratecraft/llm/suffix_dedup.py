@@ -20,6 +20,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Callable, Iterable, Iterator
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -90,21 +91,28 @@ class SuffixFamily:
         return np.unique(marks[1:][marks[1:] == marks[:-1]])
 
 
+@lru_cache(maxsize=1)
+def _powers(n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Powers of the hash's step and of its inverse, for ``n`` places."""
+    return tuple(np.cumprod(np.append(np.uint64(1), np.full(n, step))) for step in (_STEP, _BACK))
+
+
 class Stretch:
     """A piece of text with a hash for any part of it."""
 
     def __init__(self, text: np.ndarray):
-        n = len(text)
-        powers = np.full(n + 1, _STEP)
-        powers[0] = 1
-        self._sums = np.zeros(n + 1, np.uint64)
-        np.cumsum(_BYTES[text] * np.cumprod(powers)[:n], out=self._sums[1:])
-        powers[1:] = _BACK
-        self._back = np.cumprod(powers)
+        forward, self._back = _powers(STRETCH_BYTES + LENGTH)
+        self._sums = np.zeros(len(text) + 1, np.uint64)
+        np.cumsum(_BYTES[text] * forward[:len(text)], out=self._sums[1:])
 
     def hashes(self, start: np.ndarray, end: np.ndarray) -> np.ndarray:
         return _mix((self._sums[end] - self._sums[start]) * self._back[start])
 
+    def seeds(self) -> np.ndarray:
+        """The hash of the ``SEED`` bytes from each place on."""
+        sums = self._sums[SEED:] - self._sums[:-SEED]
+        return _mix(sums * self._back[:len(sums)])
+
 
 class Pack:
     """The texts of some documents in a row, sorted by id."""
@@ -123,14 +131,17 @@ class Pack:
 
     def _runs(self, start: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
         text = self.text[start:start + STRETCH_BYTES + LENGTH - 1]
-        at = np.arange(max(0, len(text) - LENGTH + 1))
-        # windows that end within their document
-        at = at[at + start + LENGTH <= self.ends[self.ends.searchsorted(at + start, "right")]] if len(at) else at
+        # windows that end within their document: all but those that start just before an end
+        inside = np.ones(max(0, len(text) - LENGTH + 1), bool)
+        ends = self.ends[self.ends.searchsorted(start, "right"):self.ends.searchsorted(start + len(text)) + 1] - start
+        across = (ends[:, None] - np.arange(1, LENGTH)).ravel()
+        inside[across[(across >= 0) & (across < len(inside))]] = False
+        at = np.flatnonzero(inside)
         if not len(at):
             none = np.empty(0, np.int64)
             return none, none, none.astype(np.uint64), none.astype(np.uint64)
-        stretch, places = Stretch(text), np.arange(len(text) - SEED + 1)
-        least, width = stretch.hashes(places, places + SEED), LENGTH - SEED + 1
+        stretch = Stretch(text)
+        least, width = stretch.seeds(), LENGTH - SEED + 1
         reach = 1
         while reach < width:
             step = min(reach, width - reach)
