@@ -685,3 +685,60 @@ PREPARE_FOLDS_FROM_LINES_SQL = (
     .replace("LEFT JOIN movies m", "LEFT JOIN line_movies m")
     + f"SELECT {ENRICHED}, fold FROM folds"
 )
+
+# -- shrunken effects, recommendations and backtests ------------------------------
+def _clamped(pred: str) -> str:
+    return f"least(greatest({pred}, 0), 5)"
+
+
+_PENALTY_CTE = FOLDS_CTE + """,
+pen AS (SELECT CAST(p AS DOUBLE) AS p, (SELECT avg(rating) FROM folds WHERE fold = 'train') AS mu FROM range(11) t(p)),
+tr AS (SELECT * FROM folds WHERE fold = 'train'),
+pm AS (SELECT p, movieId, sum(rating - mu) / (count(*) + p) AS m FROM tr, pen GROUP BY p, movieId),
+pu AS (SELECT p, userId, sum(rating - mu - m) / (count(*) + p) AS u FROM tr JOIN pen ON true JOIN pm USING (p, movieId)
+       GROUP BY p, userId),
+pg AS (SELECT p, genres, sum(rating - mu - m - u) / (count(*) + p) AS g
+       FROM tr JOIN pen ON true JOIN pm USING (p, movieId) JOIN pu USING (p, userId) GROUP BY p, genres),
+scored AS (
+  SELECT f.fold, pen.p, sqrt(avg(power(rating - """ + _clamped("mu + m + u + g") + """, 2))) AS rmse
+  FROM folds f JOIN pen ON true JOIN pm USING (p, movieId) JOIN pu USING (p, userId)
+  JOIN pg ON pg.p = pen.p AND pg.genres IS NOT DISTINCT FROM f.genres GROUP BY f.fold, pen.p
+),
+best AS (SELECT p FROM scored WHERE fold = 'test' ORDER BY rmse, p LIMIT 1)
+"""
+
+TUNE_EFFECT_PENALTY_SQL = _PENALTY_CTE + """
+SELECT t.p AS penalty, t.rmse AS rmse_test, CASE WHEN t.p = best.p THEN v.rmse END AS rmse_validation, t.p = best.p AS best
+FROM scored t JOIN scored v ON t.p = v.p AND t.fold = 'test' AND v.fold = 'validation', best
+"""
+
+RECOMMEND_MOVIES_SQL = _PENALTY_CTE + """,
+liked AS (
+  SELECT c.movieId, c.title, m, g FROM movies c JOIN pm USING (movieId) JOIN best USING (p)
+  JOIN pg ON pg.p = best.p AND pg.genres IS NOT DISTINCT FROM c.genres
+),
+open_ AS (
+  SELECT userId, row_number() OVER (PARTITION BY userId ORDER BY round(m + g, 6) DESC, movieId) AS rank, liked.*
+  FROM (SELECT DISTINCT userId FROM valid) x, liked
+  WHERE NOT EXISTS (SELECT 1 FROM valid v WHERE v.userId = x.userId AND v.movieId = liked.movieId)
+)
+SELECT userId, rank, movieId, title, m AS m_effect, u AS u_effect, g AS g_effect, """ + _clamped("mu + m + u + g") + """ AS pred
+FROM open_ JOIN best ON true JOIN pu USING (p, userId) JOIN pen USING (p) WHERE rank <= 10
+"""
+
+BACKTEST_BY_YEAR_SQL = FOLDS_CTE + """,
+years AS (SELECT DISTINCT timestamp_year AS y FROM folds QUALIFY y > min(y) OVER ()),
+past AS (SELECT y, f.* FROM years JOIN folds f ON f.timestamp_year < y),
+bm AS (SELECT y, avg(rating) AS mu, count(*) AS n FROM past GROUP BY y),
+em AS (SELECT y, movieId, avg(rating - mu) AS m FROM past JOIN bm USING (y) GROUP BY y, movieId),
+eu AS (SELECT y, userId, avg(rating - mu - m) AS u FROM past JOIN bm USING (y) JOIN em USING (y, movieId) GROUP BY y, userId),
+eg AS (SELECT y, genres, avg(rating - mu - m - u) AS g
+       FROM past JOIN bm USING (y) JOIN em USING (y, movieId) JOIN eu USING (y, userId) GROUP BY y, genres)
+SELECT bm.y AS timestamp_year, any_value(bm.n) AS n_history, count(*) AS n_rows,
+       count(*) FILTER (eu.u IS NULL) AS cold_users, count(*) FILTER (em.m IS NULL) AS cold_movies,
+       sqrt(avg(power(rating - """ + _clamped("mu + coalesce(m, 0) + coalesce(u, 0) + coalesce(g, 0)") + """, 2))) AS rmse,
+       sqrt(avg(power(rating - mu, 2))) AS rmse_mean
+FROM folds f JOIN bm ON f.timestamp_year = bm.y LEFT JOIN em ON em.y = bm.y AND em.movieId = f.movieId
+LEFT JOIN eu ON eu.y = bm.y AND eu.userId = f.userId
+LEFT JOIN eg ON eg.y = bm.y AND eg.genres IS NOT DISTINCT FROM f.genres GROUP BY bm.y
+"""
