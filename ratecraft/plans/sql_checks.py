@@ -742,3 +742,28 @@ FROM folds f JOIN bm ON f.timestamp_year = bm.y LEFT JOIN em ON em.y = bm.y AND
 LEFT JOIN eu ON eu.y = bm.y AND eu.userId = f.userId
 LEFT JOIN eg ON eg.y = bm.y AND eg.genres IS NOT DISTINCT FROM f.genres GROUP BY bm.y
 """
+
+# -- order in time ------------------------------------------------------------------
+MEMBER_SESSIONS_SQL = "WITH " + VALID_CTE.strip() + """,
+marked AS (
+  SELECT *, CASE WHEN timestamp - lag(timestamp) OVER w < 1800 THEN 0 ELSE 1 END AS new
+  FROM valid WINDOW w AS (PARTITION BY userId ORDER BY timestamp)
+),
+numbered AS (
+  SELECT *, sum(new) OVER (PARTITION BY userId ORDER BY timestamp) AS session FROM marked
+)
+SELECT userId, min(timestamp) AS session_start, max(timestamp) AS session_end, count(*) AS n_ratings,
+       count(DISTINCT movieId) AS n_movies, avg(rating) AS mean_rating
+FROM numbered GROUP BY userId, session
+"""
+
+
+def _before(name: str, keys: str) -> str:
+    frame = f"({keys} ORDER BY timestamp RANGE BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+    return f"count(*) OVER {frame} AS {name}_n, avg(rating) OVER {frame} AS {name}_mean"
+
+
+RATINGS_WITH_HISTORY_SQL = FOLDS_CTE + "SELECT userId, movieId, rating, timestamp, " + ", ".join(
+    _before(name, keys) for name, keys in (
+        ("all", ""), ("user", "PARTITION BY userId"), ("movie", "PARTITION BY movieId"), ("genre", "PARTITION BY genres"))
+) + " FROM folds"
