@@ -3,7 +3,8 @@
 Candidates are sorted by length into buckets.  The longest bucket gives every
 query a first k-th best score.  In any other bucket a candidate must reach that
 score, which asks for a cosine of at least ``score / (query length * longest
-length in the bucket)``: above 1 the whole bucket is skipped; otherwise the
+length in the bucket)``: above 1 for all queries of a block, the block never meets
+the bucket, and no vector of either moves; otherwise the
 products over a few strong coordinates bound the rest, and only candidates within
 the bound are multiplied in full.  Products are of integers and exact.
 """
@@ -24,6 +25,8 @@ BUCKET_ROWS = 8192
 QUERY_ROWS = 1024
 #: Coordinates used for the bound.
 STRONG = 16
+#: Classes of length for each doubling.
+CLASSES = 4
 PACKED = "block long, n int, longest double, ids binary, matrix binary"
 
 
@@ -118,24 +121,29 @@ def top_products(vectors: DataFrame, is_query: Column, k: int = 5) -> DataFrame:
     queries = _packed(usable.where(is_query).groupBy("vec_id").agg(F.min("vector").alias("vector"))
                       .select("vec_id", "vector", length.alias("length")), QUERY_ROWS)
     top = candidates.orderBy(F.col("longest").desc(), "block").limit(1).select("block")
-    first = _searched(queries.withColumn("floors", F.lit(None).cast("binary")), candidates.join(top, "block"), k)
+    first = _searched(queries.withColumns({"floors": F.lit(None).cast("binary"), "needed": F.lit(0.0)}), candidates.join(top, "block"), k)
     first = saved(first)
     kth = (first.groupBy("query_id").agg(F.count("*").alias("n"), F.min("score").alias("floor")).where(F.col("n") >= k)
            .select("query_id", "floor"))
-    others = _searched(_with_floors(queries, kth), candidates.join(top, "block", "left_anti"), k)
+    others = _searched(saved(_with_floors(queries, kth)), candidates.join(top, "block", "left_anti"), k)
     order = Window.partitionBy("query_id").orderBy(F.col("score").desc(), "vec_id")
     return (first.union(others).distinct().withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k)
             .select("query_id", "rank", "vec_id", "score"))
 
 
 def _with_floors(queries: DataFrame, kth: DataFrame) -> DataFrame:
-    """Query blocks with the least score that still counts for each query."""
+    """Query blocks with the least score that still counts for each query, and the least length that can reach one."""
 
     def add(queries: pd.DataFrame, floors: pd.DataFrame) -> pd.DataFrame:
         known = dict(zip(floors.query_id, floors.floor, strict=True))
-        queries["floors"] = [np.array([known.get(i, -np.inf) for i in np.frombuffer(ids, np.int64)]).tobytes()
-                             for ids in queries.ids]
-        return queries
+        found, needed = [], []
+        for ids, matrix in zip(queries.ids, queries.matrix, strict=True):
+            ids = np.frombuffer(ids, np.int64)
+            least = np.array([known.get(i, -np.inf) for i in ids.tolist()])
+            length = np.sqrt((_matrix(matrix, len(ids)).astype(float) ** 2).sum(1))
+            found.append(least.tobytes())
+            needed.append(float((np.maximum(least, 0) / np.maximum(length, 1)).min()))
+        return queries.assign(floors=found, needed=needed)
 
     def numbered(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -144,11 +152,26 @@ def _with_floors(queries: DataFrame, kth: DataFrame) -> DataFrame:
 
     places = queries.select("block", "ids").mapInPandas(numbered, "block long, query_id long")
     floors = places.join(kth, "query_id")
-    return queries.groupBy("block").cogroup(floors.groupBy("block")).applyInPandas(add, PACKED + ", floors binary")
+    return queries.groupBy("block").cogroup(floors.groupBy("block")).applyInPandas(add, PACKED + ", floors binary, needed double")
+
+
+def meetings(queries: DataFrame, candidates: DataFrame) -> DataFrame:
+    """``query_block, block``: the candidate blocks with a vector long enough for some query of a block.
+
+    Blocks meet by classes of length; only their numbers and lengths are joined.
+    """
+    kind = lambda length: F.floor(F.log2(F.greatest(length, F.lit(1.0))) * CLASSES).cast("int")
+    longest = candidates.agg(F.max("longest")).first()[0] or 0.0
+    lengths = candidates.select("block", "longest", kind(F.col("longest")).alias("kind"))
+    least = F.col("needed") * (1 - 1e-9) - 1e-6
+    wanted = queries.select(F.col("block").alias("query_block"), least.alias("least")).where(F.col("least") <= longest)
+    first = kind(F.greatest("least", F.lit(0.0)))
+    wanted = wanted.withColumn("kind", F.explode(F.sequence(first, F.greatest(first, kind(F.lit(longest))))))
+    return wanted.join(lengths, "kind").where(F.col("longest") >= F.col("least")).select("query_block", "block")
 
 
 def _searched(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
-    """The best ``k`` of every candidate block for every query."""
+    """The best ``k`` of every candidate block for every query that it can matter to."""
 
     def search(batches: Iterable[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -158,10 +181,7 @@ def _searched(queries: DataFrame, candidates: DataFrame, k: int) -> DataFrame:
                 found = _best(query_ids, _matrix(r.queries, len(query_ids)), ids, _matrix(r.matrix, len(ids)), floors, k)
                 yield pd.DataFrame(list(found), columns=["query_id", "vec_id", "score"], dtype=np.int64)
 
-    numbers = candidates.select("block")
-    blocks = queries.select(F.col("ids").alias("query_ids"), F.col("matrix").alias("queries"), "floors")
-    # every query block goes to every candidate block once
-    meetings = blocks.join(numbers.agg(F.collect_list("block").alias("blocks"))).select(
-        "*", F.explode("blocks").alias("block")).drop("blocks")
-    return meetings.join(candidates.select("block", "ids", "matrix"), "block").mapInPandas(
-        search, "query_id long, vec_id long, score long")
+    blocks = queries.select(F.col("block").alias("query_block"), F.col("ids").alias("query_ids"),
+                            F.col("matrix").alias("queries"), "floors")
+    return (meetings(queries, candidates).join(blocks, "query_block").join(candidates.select("block", "ids", "matrix"), "block")
+            .mapInPandas(search, "query_id long, vec_id long, score long"))

@@ -5,7 +5,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from ratecraft.llm.exact_topk import quantised, top_products
-from ratecraft.llm import html_wrappers
+from ratecraft.llm import exact_topk, html_wrappers
 from ratecraft.llm.html_wrappers import extract_main_text
 
 PAGE = """<!DOCTYPE html><html><head><title>T</title><style>p{{}}</style><script>var t="</p>";</script></head><body>
@@ -57,6 +57,29 @@ def test_search_equals_brute_force(spark):
     assert top_products(table.limit(0).select("vec_id", F.lit(None).cast("array<long>").alias("vector")), F.lit(True)).count() == 0
 
 
+def test_blocks_of_short_vectors_do_not_meet_the_queries(spark, monkeypatch):
+    """Nine tenths of the vectors are too short to be among the best of any query."""
+    monkeypatch.setattr(exact_topk, "BUCKET_ROWS", 100)
+    counted, real = [], exact_topk.meetings
+
+    def counting(queries, candidates):
+        found = real(queries, candidates)
+        counted.append((found.count(), queries.count() * candidates.count()))
+        return found
+
+    monkeypatch.setattr(exact_topk, "meetings", counting)
+    rng = np.random.default_rng(8)
+    vectors = (np.abs(rng.normal(size=(2000, 8))) * np.where(np.arange(2000) % 10 == 0, 1000, 20)[:, None]).astype(int)
+    table = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, vector array<long>")
+    found = {(r.query_id, r["rank"]): (r.vec_id, r.score) for r in top_products(table, F.col("vec_id") % 50 == 0).collect()}
+    scores = vectors @ vectors.T
+    for q in range(0, 2000, 50):
+        best = sorted((-scores[q, c], c) for c in range(2000) if c != q)[:5]
+        assert [found[q, rank] for rank in range(1, 6)] == [(c, -s) for s, c in best]
+    (first, all_first), (met, all_) = counted
+    assert first == all_first > 0 and met < all_ / 3
+
+
 @pytest.mark.parametrize("page, expected", [
     ("<p>One.</p><svg-icon></svg-icon><p>Two.</p>", "One. Two."),
     ('<p>One.</p><svg class="i"/><p>Two.</p>', "One. Two."),
