@@ -11,6 +11,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ratecraft.functions.numeric import clamp
+from ratecraft.operators.breakdown import error_groups
 from ratecraft.operators.effects import EFFECT_COLUMNS, TERMS
 from ratecraft.operators.effects import residual_effect as fit_residual
 from ratecraft.operators.evaluate import (
@@ -230,6 +231,12 @@ def score_validation(spark: SparkSession, data_dir: str) -> DataFrame:
     return validation_predictions(typed_models(spark, data_dir))
 
 
+def error_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Validation error and bias of the day model by year, single genre, member activity and movie popularity."""
+    fitted = typed_models(spark, data_dir)
+    return error_groups(validation_predictions(fitted), fitted.folds.train)
+
+
 def preview_predictions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six unclamped validation predictions with the smallest row keys."""
     from ratecraft.operators.explore import preview

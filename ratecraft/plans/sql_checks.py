@@ -767,3 +767,58 @@ RATINGS_WITH_HISTORY_SQL = FOLDS_CTE + "SELECT userId, movieId, rating, timestam
     _before(name, keys) for name, keys in (
         ("all", ""), ("user", "PARTITION BY userId"), ("movie", "PARTITION BY movieId"), ("genre", "PARTITION BY genres"))
 ) + " FROM folds"
+
+SIMILAR_MOVIES_SQL = "WITH " + VALID_CTE.strip() + """,
+latest AS (
+  SELECT userId, movieId, arg_max(rating, (timestamp, rating)) AS rating FROM valid GROUP BY userId, movieId
+),
+centred AS (SELECT userId, movieId, rating - avg(rating) OVER (PARTITION BY userId) AS x FROM latest),
+norms AS (SELECT movieId, sqrt(sum(x * x)) AS norm FROM centred GROUP BY movieId HAVING sum(x * x) > 0),
+pairs AS (
+  SELECT a.movieId, b.movieId AS similar_movieId, sum(a.x * b.x) AS dot, count(*) AS n_common
+  FROM centred a JOIN centred b ON a.userId = b.userId AND a.movieId <> b.movieId GROUP BY ALL
+),
+rated AS (
+  SELECT p.*, round(dot / (a.norm * b.norm) * n_common / (n_common + 10), 6) AS similarity
+  FROM pairs p JOIN norms a USING (movieId) JOIN norms b ON b.movieId = p.similar_movieId
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY movieId ORDER BY similarity DESC, similar_movieId) AS rank
+  FROM rated WHERE similarity > 0
+)
+SELECT r.movieId, rank, similar_movieId, m.title, s.title AS similar_title, similarity, n_common
+FROM ranked r LEFT JOIN movies m ON m.movieId = r.movieId LEFT JOIN movies s ON s.movieId = r.similar_movieId
+WHERE rank <= 10
+"""
+
+ERROR_BREAKDOWN_SQL = "WITH scored AS (" + SCORE_VALIDATION_SQL + """),
+train_rows AS (""" + FOLDS_CTE + """SELECT userId, movieId FROM folds WHERE fold = 'train'),
+pieces AS (
+  SELECT *, list_distinct(list_filter(list_transform(string_split(coalesce(genres, ''), '|'), lambda g: lower(trim(g))),
+                                      lambda g: g <> '')) AS found
+  FROM scored
+),
+grouped AS (
+  SELECT 'all' AS dimension, 'all' AS group_name, rating, pred FROM scored
+  UNION ALL SELECT 'year', timestamp_year, rating, pred FROM scored
+  UNION ALL SELECT 'genre', unnest(CASE WHEN len(found) > 0 THEN found ELSE ['(no genres listed)'] END), rating, pred FROM pieces
+  UNION ALL SELECT 'member', CAST(CAST(10 ** floor(log10(n)) AS BIGINT) AS VARCHAR), rating, pred
+  FROM scored JOIN (SELECT userId, count(*) AS n FROM train_rows GROUP BY userId) USING (userId)
+  UNION ALL SELECT 'movie', CAST(CAST(10 ** floor(log10(n)) AS BIGINT) AS VARCHAR), rating, pred
+  FROM scored JOIN (SELECT movieId, count(*) AS n FROM train_rows GROUP BY movieId) USING (movieId)
+)
+SELECT dimension, group_name, count(*) AS n, sqrt(avg((pred - rating) ** 2)) AS rmse, avg(pred - rating) AS bias
+FROM grouped GROUP BY dimension, group_name
+"""
+
+STREAM_ENRICH_RATINGS_SQL = "WITH " + LINE_CTES.strip() + """,
+winners AS (
+  SELECT movieId, arg_max({'t': title, 'g': genres}, (file_name, line_no)) AS w
+  FROM movie_cast WHERE movieId IS NOT NULL GROUP BY movieId
+)
+SELECT file_name, line_no, userId, movieId, rating, timestamp, w.t AS title, w.g AS genres,
+       strftime(make_timestamp(timestamp * 1000000), '%Y') AS timestamp_year,
+       strftime(make_timestamp(timestamp * 1000000), '%Y%m') AS timestamp_month,
+       strftime(make_timestamp(timestamp * 1000000), '%Y%m%d') AS timestamp_date
+FROM line_classified LEFT JOIN winners USING (movieId) WHERE reason IS NULL
+"""

@@ -40,8 +40,8 @@ class EpochSink:
         self.ws = ws
         self.name = name
 
-    def write(self, batch: DataFrame, epoch_id: int) -> None:
-        self.ws.stage(
+    def write(self, batch: DataFrame, epoch_id: int) -> DataFrame:
+        return self.ws.stage(
             f"{self.name}/epoch={epoch_id:012d}", lambda: batch.withColumn("_epoch", F.lit(epoch_id))
         )
 
@@ -58,9 +58,13 @@ class EpochSink:
         paths = [p for _, p in self._finished(self.name)]
         return self.ws.spark.read.parquet(*paths) if paths else None
 
-    def latest(self, keys: Sequence[str]) -> DataFrame | None:
-        """The last emitted row of every key (a partial aggregate, no per-key sort)."""
-        epochs = self._finished(self.name)
+    def last_epoch(self) -> int:
+        """The number of the last written epoch, -1 if there is none."""
+        return max((e for e, _ in self._finished(self.name)), default=-1)
+
+    def latest(self, keys: Sequence[str], before: int | None = None) -> DataFrame | None:
+        """The last emitted row of every key (a partial aggregate, no per-key sort), of epochs ``before`` one if given."""
+        epochs = [(e, p) for e, p in self._finished(self.name) if before is None or e < before]
         if not epochs:
             return None
         upto = epochs[-1][0]
@@ -86,26 +90,29 @@ def run_stream(
     spark: SparkSession,
     ws: Workspace,
     source_path: str,
-    transform: Callable[[DataFrame], DataFrame],
+    transform: Callable[[DataFrame], DataFrame] | None,
     sink: EpochSink,
     output_mode: str = "update",
     max_files: int = 1000,
+    write: Callable[[DataFrame, int], object] | None = None,
 ) -> None:
     """Process everything available in ``source_path`` and stop (restartable).
 
     A micro-batch takes at most ``max_files`` files, so a stop during a large
-    backlog repeats only one of them.
+    backlog repeats only one of them.  ``write`` takes the batches instead of the sink.
     """
     schema = spark.read.parquet(source_path).schema
     reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", max_files)
     folder, name_filter = _stream_location(ws, source_path)
     if name_filter:
         reader = reader.option("pathGlobFilter", name_filter)
-    stream = transform(reader.parquet(folder))
+    stream = reader.parquet(folder)
+    if transform:
+        stream = transform(stream)
     query = (
         stream.writeStream.outputMode(output_mode)
         .option("checkpointLocation", ws.path(f"{sink.name}-checkpoint"))
-        .foreachBatch(sink.write)
+        .foreachBatch(write or sink.write)
         .trigger(availableNow=True)
         .start()
     )
