@@ -6,7 +6,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from ratecraft.operators.bootstrap import resampled_errors
-from ratecraft.operators.history import sessions
+from ratecraft.operators.history import sessions, with_history
 from ratecraft.operators.recommend import first_gaps
 
 RATINGS = "userId long, movieId long, rating double, timestamp long"
@@ -20,6 +20,26 @@ def test_a_late_row_joins_two_sittings(spark):
     assert found(rows[:4] + late) == {(1, 1000, 7799, 5, 4, 3.0)}
 
 
+def test_history_moves_the_rows_once_a_group(spark, capsys):
+    """The history of small and of large keys against a plain count, NULL keys and rows of one second included."""
+    rng = random.Random(2)
+    rows = [(rng.choice([1, 2, 3]), rng.choice([None, 7, 7, 7, 8]), rng.choice([1.0, 2.5, 4.0]), rng.randrange(-90_000, 400_000, 9_000))
+            for _ in range(150)]
+    data = spark.createDataFrame(rows, RATINGS)
+    groups = {"all": (), "movie": ("movieId",)}
+    expected = []
+    for _, movie, rating, at in rows:
+        row = [movie, rating, at]
+        for past in ([r[2] for r in rows if r[3] < at], [r[2] for r in rows if r[3] < at and r[1] == movie]):
+            row += [len(past), round(sum(past) / len(past), 9) if past else None]
+        expected.append(tuple(row))
+    for large in (0, 60, 1000):
+        found = with_history(data, groups, large).drop("userId")
+        assert sorted(map(str, expected)) == sorted(str(tuple(round(x, 9) if isinstance(x, float) else x for x in r)) for r in found.collect())
+    found.explain()
+    assert "SortMergeJoin" not in capsys.readouterr().out
+
+
 def test_gaps_of_members_who_rated_nearly_everything(spark):
     rng, movies = random.Random(1), range(1, 41)
     rated = {u: rng.sample(movies, k) for u, k in enumerate([1, 5, 20, 36, 39, 40])} | {9: [None]}
