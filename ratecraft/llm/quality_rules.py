@@ -15,15 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
 from ratecraft.llm.components import short_batches
-from ratecraft.llm.labelled import labelled_sample
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
 FEWEST_WORDS = 50
 MOST_REPEATED_PERCENT = 50
-#: Labelled documents that the forest and its threshold are fitted on, at most.
-SAMPLE = 8000
 TREES = 100
+#: Documents in a tree: a forest of this kind tells outliers apart by growing each tree on few rows.
 TREE_SAMPLE = 256
 DEPTH = 8
 
@@ -101,28 +99,26 @@ class IsolationForest:
             todo += [(2 * node + 1, depth + 1, some[~above]), (2 * node + 2, depth + 1, some[above])]
 
     def depths(self, rows: np.ndarray) -> np.ndarray:
-        """Mean depth of each row over all trees."""
+        """Mean depth of each row over all trees, to three decimals."""
         trees, node = np.arange(TREES)[None, :], np.zeros((len(rows), TREES), np.int64)
         at = np.arange(len(rows))[:, None]
         for _ in range(DEPTH):
             column = self.column[trees, node]
             below = 2 * node + 1 + (rows[at, column] > self.cut[trees, node])
             node = np.where(column < 0, node, below)
-        return self.depth[trees, node].mean(1)
+        return self.depth[trees, node].mean(1, dtype=np.float64).round(3)
 
 
-def threshold(depths: np.ndarray, good: np.ndarray) -> float:
+def threshold(depths: np.ndarray, good: np.ndarray, bad: np.ndarray) -> float:
     """The least depth of a document to keep, by the labels; 0 (keep all) without both kinds.
 
-    It lies midway between two neighbouring depths, where the shares of good documents
+    ``good`` and ``bad`` count the documents at each of ``depths``, in rising order.  The
+    threshold lies midway between two neighbouring depths, where the shares of good documents
     kept and of bad ones rejected have the greatest sum.
     """
-    if good.all() or not good.any():
+    if not good.sum() or not bad.sum():
         return 0.0
-    order = np.argsort(depths)
-    depths, good = depths[order], good[order]
-    gain = np.cumsum(~good) / (~good).sum() - np.cumsum(good) / good.sum()
-    gain[:-1][depths[1:] == depths[:-1]] = -1
+    gain = np.cumsum(bad) / bad.sum() - np.cumsum(good) / good.sum()
     best = int(np.argmax(gain))
     if gain[best] <= 0:
         return 0.0
@@ -147,23 +143,34 @@ class QualityRules:
         return judged(text)
 
 
-def fit_rules(docs: DataFrame, labels: DataFrame, usable: Column | None = None, limit: int = SAMPLE) -> QualityRules:
-    """Fit the forest and its threshold on at most ``limit`` labelled documents that pass the fixed limits.
+def fit_rules(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> QualityRules:
+    """Fit the forest and its threshold on the labelled documents that pass the fixed limits.
 
-    Three quarters of them grow the trees; all of them set the threshold.  Without
-    labels only the fixed limits hold.
+    The trees' rows are drawn from all of these documents, and all of them set the
+    threshold.  An id labelled twice has the higher label.  Without labels only the fixed
+    limits hold.  ``usable`` is a condition on the label rows.
     """
     short_batches(docs.sparkSession)
-    sample = labelled_sample(docs, labels, "quality", F.lit(True) if usable is None else usable, limit)
-    counted = QualityRules(None, 0).judge(F.col("text"))
-    found = sample.select("label", "part", counted.alias("made")).where("NOT made.base_failed").select(
-        "label", "part", *[f"made.{c}" for c in COUNTS]).toPandas().sort_values(["part", "label", *COUNTS])
-    if found.empty:
-        return QualityRules(None, 0.0)
-    rows, good = shares(found[list(COUNTS)].to_numpy(np.int64)), found.label.to_numpy() == 1
-    grown = found.part.to_numpy() != 0 if (found.part != 0).any() else np.ones(len(found), bool)
-    forest = IsolationForest(rows[grown], good[grown])
-    return QualityRules(forest, threshold(forest.depths(rows), good))
+    known = labels.where(F.col("quality").isNotNull() & (F.lit(True) if usable is None else usable)).groupBy("doc_id").agg(
+        (F.max("quality") == 1).alias("good"))
+    counted = docs.select("doc_id", QualityRules(None, 0).judge(F.col("text")).alias("made")).where("NOT made.base_failed")
+    rows = counted.select("doc_id", *[f"made.{c}" for c in COUNTS]).join(known, "doc_id").persist()
+    try:
+        drawn = rows.orderBy(F.xxhash64("doc_id"), "doc_id", *COUNTS).limit(TREES * TREE_SAMPLE).toPandas()
+        if drawn.empty:
+            return QualityRules(None, 0.0)
+        forest = IsolationForest(shares(drawn[list(COUNTS)].to_numpy(np.int64)), drawn.good.to_numpy(bool))
+
+        @pandas_udf("double")
+        def depth(counted: pd.DataFrame) -> pd.Series:
+            return pd.Series(forest.depths(shares(counted.to_numpy(np.int64))))
+
+        # depths have three decimals, so that few rows come back however many documents there are
+        at = rows.groupBy(depth(F.struct(*COUNTS)).alias("depth")).agg(
+            F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas().sort_values("depth")
+        return QualityRules(forest, threshold(at.depth.to_numpy(), at.good.to_numpy(), at.bad.to_numpy()))
+    finally:
+        rows.unpersist()
 
 
 def apply_rules(docs: DataFrame, rules: QualityRules) -> DataFrame:

@@ -98,6 +98,19 @@ def test_rules_keep_good_texts_and_reject_junk(spark):
     assert quality_rules.apply_rules(docs.limit(0), rules).count() == 0
 
 
+def test_every_labelled_document_sets_the_threshold(spark):
+    """The bad documents are the last 90 of 9,000 in the order of their hashes."""
+    ids = [r.id for r in spark.range(9000).orderBy(F.xxhash64("id")).collect()]
+    bad = set(ids[-90:])
+    rng = random.Random(4)
+    word = lambda i: "".join(rng.choices("abcdefgh", k=rng.randint(14, 18) if i in bad else rng.randint(3, 7)))
+    docs = spark.createDataFrame([(i, " ".join(word(i) for _ in range(55))) for i in ids], DOCS)
+    labels = spark.createDataFrame([(i, int(i not in bad)) for i in ids], "doc_id long, quality int")
+    kept = quality_rules.apply_rules(docs, quality_rules.fit_rules(docs, labels)).where("kept")
+    kept = {r.doc_id for r in kept.collect()}
+    assert len(kept & bad) <= 2 and len(kept) >= 8700
+
+
 def _one_edit(a, b):
     if abs(len(a) - len(b)) > 1 or a == b:
         return False
