@@ -16,6 +16,7 @@ from ratecraft.llm import (
     decontaminate, exact_topk, fill_in_middle, html_wrappers, licences, line_dedup, near_dedup, quality, quality_rules,
     sentencepiece_codec, spelling, suffix_dedup, toxicity,
 )
+from ratecraft.llm.components import saved
 from ratecraft.llm.labelled import id_bucket
 
 
@@ -105,7 +106,7 @@ def remove_repeated_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def judge_by_rules(spark: SparkSession, data_dir: str) -> DataFrame:
     """Counts over every document, and whether the quality rules keep it."""
-    docs = table(spark, data_dir, "documents")
+    docs = saved(quality_rules.with_counts(table(spark, data_dir, "documents")))  # read three times
     rules = quality_rules.fit_rules(docs, table(spark, data_dir, "labels"))
     return quality_rules.apply_rules(docs, rules).select("doc_id", *quality_rules.COUNTS, "base_failed", "kept")
 

@@ -14,7 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.functions import pandas_udf
 
-from ratecraft.llm.components import short_batches
+from ratecraft.llm.components import saved, short_batches
 
 SPACES = " \t\n\v\f\r"
 SYMBOLS = "#*$%&|<>"
@@ -26,7 +26,7 @@ TREE_SAMPLE = 256
 DEPTH = 8
 
 COUNTS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words")
-JUDGED = ", ".join(f"{c} long" for c in COUNTS) + ", base_failed boolean, depth double"
+JUDGED = "base_failed boolean, depth double"
 
 
 def repeated_words(words: list[bytes], window: int = 3) -> int:
@@ -129,18 +129,33 @@ class QualityRules:
     def __init__(self, forest: IsolationForest | None, least_depth: float):
         self.forest, self.least_depth = forest, least_depth
 
-    def judge(self, text: Column) -> Column:
-        """A struct of the counts, ``base_failed`` and ``depth``; what is less deep than ``least_depth`` is an outlier."""
+    def judge(self) -> Column:
+        """A struct of ``base_failed`` and ``depth`` from ``COUNTS``; what is less deep than ``least_depth`` is an outlier."""
         forest = self.forest
 
         @pandas_udf(JUDGED)
-        def judged(texts: pd.Series) -> pd.DataFrame:
-            rows = np.array([counts(t) for t in texts], np.int64).reshape(-1, len(COUNTS))
-            out = pd.DataFrame(rows, columns=list(COUNTS))
-            return out.assign(base_failed=base_failed(rows),
-                              depth=forest.depths(shares(rows)) if forest else np.zeros(len(rows)))
+        def judged(counted: pd.DataFrame) -> pd.DataFrame:
+            rows = counted.to_numpy(np.int64)
+            return pd.DataFrame({"base_failed": base_failed(rows),
+                                 "depth": forest.depths(shares(rows)) if forest else np.zeros(len(rows))})
 
-        return judged(text)
+        return judged(F.struct(*COUNTS))
+
+
+def with_counts(docs: DataFrame) -> DataFrame:
+    """``doc_id`` and ``COUNTS`` for every row of ``docs`` (``doc_id``, ``text``); as it is if it has them.
+
+    Texts are counted whole, whatever their length.
+    """
+    if set(COUNTS) <= set(docs.columns):
+        return docs.select("doc_id", *COUNTS)
+    short_batches(docs.sparkSession)
+
+    @pandas_udf(", ".join(f"{c} long" for c in COUNTS))
+    def counted(texts: pd.Series) -> pd.DataFrame:
+        return pd.DataFrame(np.array([counts(t) for t in texts], np.int64).reshape(-1, len(COUNTS)), columns=list(COUNTS))
+
+    return docs.select("doc_id", counted("text").alias("made")).select("doc_id", "made.*")
 
 
 def fit_rules(docs: DataFrame, labels: DataFrame, usable: Column | None = None) -> QualityRules:
@@ -150,35 +165,25 @@ def fit_rules(docs: DataFrame, labels: DataFrame, usable: Column | None = None)
     threshold.  An id labelled twice has the higher label.  Without labels only the fixed
     limits hold.  ``usable`` is a condition on the label rows.
     """
-    short_batches(docs.sparkSession)
     known = labels.where(F.col("quality").isNotNull() & (F.lit(True) if usable is None else usable)).groupBy("doc_id").agg(
         (F.max("quality") == 1).alias("good"))
-    counted = docs.select("doc_id", QualityRules(None, 0).judge(F.col("text")).alias("made")).where("NOT made.base_failed")
-    rows = counted.select("doc_id", *[f"made.{c}" for c in COUNTS]).join(known, "doc_id").persist()
-    try:
-        drawn = rows.orderBy(F.xxhash64("doc_id"), "doc_id", *COUNTS).limit(TREES * TREE_SAMPLE).toPandas()
-        if drawn.empty:
-            return QualityRules(None, 0.0)
-        forest = IsolationForest(shares(drawn[list(COUNTS)].to_numpy(np.int64)), drawn.good.to_numpy(bool))
-
-        @pandas_udf("double")
-        def depth(counted: pd.DataFrame) -> pd.Series:
-            return pd.Series(forest.depths(shares(counted.to_numpy(np.int64))))
-
-        # depths have three decimals, so that few rows come back however many documents there are
-        at = rows.groupBy(depth(F.struct(*COUNTS)).alias("depth")).agg(
-            F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas().sort_values("depth")
-        return QualityRules(forest, threshold(at.depth.to_numpy(), at.good.to_numpy(), at.bad.to_numpy()))
-    finally:
-        rows.unpersist()
+    rows = saved(with_counts(docs).join(known, "doc_id").withColumn("made", QualityRules(None, 0).judge()).where(
+        "NOT made.base_failed").drop("made"))
+    drawn = rows.orderBy(F.xxhash64("doc_id"), "doc_id", *COUNTS).limit(TREES * TREE_SAMPLE).toPandas()
+    if drawn.empty:
+        return QualityRules(None, 0.0)
+    forest = IsolationForest(shares(drawn[list(COUNTS)].to_numpy(np.int64)), drawn.good.to_numpy(bool))
+    # depths have three decimals, so that few rows come back however many documents there are
+    at = rows.withColumn("made", QualityRules(forest, 0).judge()).groupBy("made.depth").agg(
+        F.count_if("good").alias("good"), F.count_if(~F.col("good")).alias("bad")).toPandas().sort_values("depth")
+    return QualityRules(forest, threshold(at.depth.to_numpy(), at.good.to_numpy(), at.bad.to_numpy()))
 
 
 def apply_rules(docs: DataFrame, rules: QualityRules) -> DataFrame:
-    """``doc_id``, the counts, ``base_failed``, ``depth`` and ``kept`` for every row of ``docs`` (``doc_id``, ``text``).
+    """``doc_id``, the counts, ``base_failed``, ``depth`` and ``kept`` for every row of ``docs``.
 
-    A null or empty text has no words and fails.  Texts are counted whole, whatever
-    their length; repeated rows are judged alike and other columns are ignored.
+    ``docs`` has ``doc_id`` and ``text``, or comes from ``with_counts``.  A null or empty text
+    has no words and fails; repeated rows are judged alike and other columns are ignored.
     """
-    short_batches(docs.sparkSession)
-    judged = docs.select("doc_id", rules.judge(F.col("text")).alias("made")).select("doc_id", "made.*")
+    judged = with_counts(docs).withColumn("made", rules.judge()).select("doc_id", *COUNTS, "made.*")
     return judged.withColumn("kept", ~F.col("base_failed") & (F.col("depth") >= rules.least_depth))
