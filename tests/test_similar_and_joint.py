@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators.breakdown import error_groups
 from ratecraft.operators.effects import TERMS
 from ratecraft.operators.joint import fit_joint
-from ratecraft.operators.similar import most_similar
+from ratecraft.operators.similar import most_similar, shared_products
 
 
 @pytest.fixture
@@ -49,6 +49,14 @@ def test_similar_movies_equal_all_pairs_compared(spark, keep):
         assert (found[k][0], found[k][2]) == (b, n) and abs(found[k][1] - s) < 2e-6
 
 
+def test_only_pairs_that_can_count_leave_their_blocks(spark, keep):
+    """One member who rated 64 movies: 2,016 pairs, all equally similar, of which a movie needs its first two."""
+    ratings = spark.range(64).select(F.lit(1).alias("userId"), F.col("id").alias("number"), F.lit(1.0).alias("x"))
+    found = {(r.a, r.b) for r in shared_products(ratings, 4, keep, n=2, shrinkage=10, size=16).collect()}
+    assert {(a, b) for b in range(1, 64) for a in range(min(b, 2))} <= found
+    assert len(found) <= 64 * 2 * 4
+
+
 def test_joint_effects_reach_the_exact_minimum_in_any_order(spark, keep):
     rng = np.random.default_rng(2)
     users, movies = rng.integers(0, 40, 600), rng.integers(0, 15, 600)
