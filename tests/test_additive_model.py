@@ -10,6 +10,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
+from ratecraft.operators import effects
 from ratecraft.operators.effects import ENTITY_TERMS, fit_entity_terms, fit_time_terms, global_mean
 from ratecraft.operators.enrich import enrich_ratings
 from ratecraft.operators.evaluate import FINAL_SPEC, MODEL_SPECS, rank_results, score_models
@@ -139,3 +140,15 @@ def test_unseen_member_gives_null_prediction_and_null_rmse(fitted, spark):
     assert pred is None
     row = score_models(unseen, model, [MODEL_SPECS[1]]).first()
     assert row.rmse_raw is None and row.rmse_clamped is None
+
+
+def test_long_effect_tables_are_looked_up_without_sorting_ratings(spark, monkeypatch):
+    monkeypatch.setattr(effects, "BROADCAST_KEYS", 2)
+    train, _, _ = _folds(spark)
+    members = spark.createDataFrame([(1, 0.5), (2, 0.25), (3, -1.0)], "userId long, u_effect double")
+    movies = spark.createDataFrame([(1, 1.0), (2, 2.0)], "movieId long, m_effect double")
+    pairs = [(effects.TERMS[n], effects.for_lookup(t)) for n, t in (("movie", movies), ("user", members))]
+    found = effects.attach_effects(train, pairs)
+    plan = found._jdf.queryExecution().executedPlan().toString()
+    assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
+    assert {(r.userId, r.u_effect) for r in found.collect()} == {(1, 0.5), (2, 0.25), (3, -1.0)}

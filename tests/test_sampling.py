@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ratecraft.operators import sample as sample_module
 from ratecraft.operators.sample import stratified_sample
 from ratecraft.operators.split import rating_row_key, warm_split
+from ratecraft.plans.workspace import Workspace
 
 SCHEMA = "userId long, movieId long, rating double, timestamp long, timestamp_date string"
 
@@ -118,3 +119,27 @@ def test_every_member_once_gives_empty_holdout(spark):
     out = warm_split(spark.createDataFrame(rows, SCHEMA), rating_row_key())
     assert out.filter(F.col("fold") == "validation").count() == 0
     assert out.count() == 30
+
+
+def test_warm_split_writes_the_rest_only_once(spark):
+    rows = [(u, m, 0.5 + (u + m) % 10 / 2, 1_000_000_000 + 86400 * (m % 3), str(m % 3)) for u in range(20) for m in range(20)]
+    facts = spark.createDataFrame(rows, "userId long, movieId long, rating double, timestamp long, timestamp_date string")
+    written = {}
+
+    def keep(name, build):
+        df = build().cache()
+        written[name] = df.count()
+        return df
+
+    out = warm_split(facts, rating_row_key(), materialise=keep)
+    assert out.count() == written["flags"] == 400
+    assert 0 < written["candidates"] == out.where("side = 'holdout'").count() < 60
+
+
+def test_partitioned_stage_keeps_its_rows_and_the_setting(spark, tmp_path):
+    setting = "spark.sql.maxConcurrentOutputFileWriters"
+    before = spark.conf.get(setting)
+    rows = spark.range(0, 3000, 1, 2).selectExpr("id", "cast(id % 3 as string) AS fold")
+    kept = Workspace(spark, str(tmp_path)).stage("folds", lambda: rows, partition_by=["fold"])
+    assert {r.fold: r["count"] for r in kept.groupBy("fold").count().collect()} == {0: 1000, 1: 1000, 2: 1000}
+    assert spark.conf.get(setting) == before
