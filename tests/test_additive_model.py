@@ -144,7 +144,7 @@ def test_unseen_member_gives_null_prediction_and_null_rmse(fitted, spark):
 
 def test_long_effect_tables_are_looked_up_without_sorting_ratings(spark, monkeypatch):
     monkeypatch.setattr(effects, "BROADCAST_KEYS", 2)
-    train, _, _ = _folds(spark)
+    train = spark.createDataFrame(TRAIN, "userId long, movieId long, rating double, timestamp long")
     members = spark.createDataFrame([(1, 0.5), (2, 0.25), (3, -1.0)], "userId long, u_effect double")
     movies = spark.createDataFrame([(1, 1.0), (2, 2.0)], "movieId long, m_effect double")
     pairs = [(effects.TERMS[n], effects.for_lookup(t)) for n, t in (("movie", movies), ("user", members))]
