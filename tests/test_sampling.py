@@ -13,7 +13,7 @@ from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from ratecraft.operators import sample as sample_module
-from ratecraft.operators.sample import stratified_sample
+from ratecraft.operators.sample import hash_start, stratified_sample
 from ratecraft.operators.split import rating_row_key, warm_split
 from ratecraft.plans.workspace import Workspace
 
@@ -92,6 +92,21 @@ def test_hot_group_of_copies_is_split_across_chunks(spark, monkeypatch):
     assert spark_flags(spark, rows) == brute_force_flags(rows)
 
 
+def test_kept_hash_starts_give_the_same_sample(spark):
+    """Rows are flagged by the kept column, and only those next to the quota's end are hashed again."""
+    rows = [(u, m, 0.5 + (u * m) % 10 / 2, 1_000_000_000 + u, "20010909") for u in range(30) for m in range(9)]
+    rows += [(1, 1, 4.0, 1_000_000_000, "20010909")] * 60
+    df = spark.createDataFrame(rows, SCHEMA).withColumn("start", hash_start(rating_row_key(), 123, "outer"))
+    flagged = stratified_sample(df, "rating", rating_row_key(), flag="f", start="start")
+    assert flagged.columns == [*df.columns[:5], "f"]
+    assert Counter((tuple(r[:5]), r.f) for r in flagged.collect()) == brute_force_flags(rows)
+    # starts in reverse order flag other rows: the column is what counts
+    turned = df.withColumn("start", -1 - F.col("start"))
+    other = stratified_sample(turned.where("userId <> 1"), "rating", rating_row_key(), flag="f", start="start")
+    kept = {tuple(r[:5]) for r in other.where("f").collect()}
+    assert kept and not kept & {tuple(r[:5]) for r in flagged.where("f AND userId <> 1").collect()}
+
+
 def test_null_target_is_rejected(spark):
     df = spark.createDataFrame([(1, 1, None, 1, "x")], SCHEMA)
     with pytest.raises(ValueError):
