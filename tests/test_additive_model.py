@@ -152,3 +152,21 @@ def test_long_effect_tables_are_looked_up_without_sorting_ratings(spark, monkeyp
     plan = found._jdf.queryExecution().executedPlan().toString()
     assert "ShuffledHashJoin" in plan and "BroadcastHashJoin" in plan and "SortMergeJoin" not in plan
     assert {(r.userId, r.u_effect) for r in found.collect()} == {(1, 0.5), (2, 0.25), (3, -1.0)}
+
+
+def test_fits_shuffle_only_the_fitted_key_and_one_number(spark, monkeypatch):
+    monkeypatch.setattr(effects, "BROADCAST_KEYS", 2)
+    train, test, _ = _folds(spark)
+    members = spark.createDataFrame([(1, 0.5), (2, 0.25), (3, -1.0)], "userId long, u_effect double")
+    movies = spark.createDataFrame([(1, 1.0), (2, 2.0)], "movieId long, m_effect double")
+    earlier = [(effects.TERMS["movie"], effects.for_lookup(movies)), (effects.TERMS["user"], effects.for_lookup(members))]
+    daily = effects.daily_residuals(train.unionByName(test), 3.0, earlier)
+    plan = daily._jdf.queryExecution().executedPlan()
+    text = plan.toString()
+    shuffled = text[text.index("ShuffledHashJoin"):].split("Exchange hashpartitioning")[1]
+    row = shuffled[shuffled.index("Project ["):].split("\n")[0]
+    assert "_left" in row and "movieId" not in row.split(" AS ")[0] and "timestamp_year" not in row
+    # 2015-12-31: (5 - 3 - 1 - 0.5), (5 - 3 - 2 - 0.25) and (4 - 3 - 2 + 1)
+    found = {r.timestamp_date: r for r in daily.collect()}["20151231"]
+    assert (found["_s"], found["_c"], found["_n"]) == (pytest.approx(0.25), 3, 3)
+    assert (found.timestamp_month, found.timestamp_year) == ("201512", "2015")
