@@ -6,6 +6,7 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from ratecraft.operators import joint
 from ratecraft.operators.breakdown import error_groups
 from ratecraft.operators.effects import TERMS
 from ratecraft.operators.joint import fit_joint
@@ -78,6 +79,29 @@ def test_joint_effects_reach_the_exact_minimum_in_any_order(spark, keep):
         assert len(got) == len(rows) and math.sqrt(np.mean(np.square(errors))) < 0.01
 
 
+@pytest.fixture
+def no_size_estimates(spark):
+    """Tables go to all executors only where a hint says so."""
+    name = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(name)
+    spark.conf.set(name, "-1")
+    yield
+    spark.conf.set(name, before)
+
+
+def test_joint_steps_do_not_shuffle_ratings_for_short_tables(spark, keep, monkeypatch, no_size_estimates):
+    monkeypatch.setattr(joint, "MAX_STEPS", 1)
+    plans = {}
+
+    def noted(name, df):
+        plans[name] = df._jdf.queryExecution().executedPlan().toString()
+        return keep(name, df)
+
+    rows = spark.createDataFrame([(1, 1, 4.0), (1, 2, 3.0), (2, 2, 1.5)], "userId long, movieId long, rating double")
+    fit_joint(rows, 3.0, ("movie", "user"), materialise=noted)
+    assert plans["step_000"].count("BroadcastHashJoin") == 2
+
+
 def test_error_by_group(spark):
     scored = spark.createDataFrame(
         [(1, 1, 4.0, "2001", "Drama| comedy |drama|", 5.0), (1, 2, 3.0, "2001", None, 3.0), (2, 2, 1.0, "2002", "|", 2.0)],
