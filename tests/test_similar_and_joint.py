@@ -8,9 +8,10 @@ from pyspark.sql import functions as F
 
 from ratecraft.operators import joint
 from ratecraft.operators.breakdown import error_groups
-from ratecraft.operators.effects import TERMS
+from ratecraft.operators.effects import TERMS, AdditiveModel
 from ratecraft.operators.joint import fit_joint
 from ratecraft.operators.similar import most_similar, shared_products
+from ratecraft.plans import forest_jobs
 
 
 @pytest.fixture
@@ -102,6 +103,21 @@ def test_joint_steps_do_not_shuffle_ratings_for_short_tables(spark, keep, monkey
     assert plans["step_000"].count("BroadcastHashJoin") == 2
 
 
+def test_forest_features_look_each_term_up_once(spark, keep, no_size_estimates):
+    rows = [(1, 1, "a", "20010101", 4.0), (1, 2, None, "20010101", 3.0), (2, 2, None, "20010102", 2.0)]
+    train = spark.createDataFrame(rows, "userId long, movieId long, genres string, timestamp_date string, rating double")
+    effects = {"movie": [(1, 1.0), (2, -0.5)], "user": [(1, 0.25), (2, -0.5)], "genre": [("a", 0.0), (None, 0.0)],
+               "date": [("20010101", 0.0), ("20010102", 0.0)]}
+    tables = {n: spark.createDataFrame(r, f"{TERMS[n].key} {'long' if n in ('movie', 'user') else 'string'}, {TERMS[n].column} double")
+              for n, r in effects.items()}
+    found = forest_jobs._train_features(AdditiveModel(3.0, tables), train, keep)
+    plan = found._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    assert plan.count("BroadcastHashJoin") == 4 and "SortMergeJoin" not in plan
+    # each effect without the row's own rating: the other row of movie 2, and the other row of member 1
+    got = {r.rating: (r.m_effect, r.u_effect) for r in found.collect()}
+    assert got == {4.0: (0.0, 0.5), 3.0: (-1.0, 0.0), 2.0: (0.0, 0.0)}
+
+
 def test_error_by_group(spark):
     scored = spark.createDataFrame(
         [(1, 1, 4.0, "2001", "Drama| comedy |drama|", 5.0), (1, 2, 3.0, "2001", None, 3.0), (2, 2, 1.0, "2002", "|", 2.0)],
