@@ -170,3 +170,10 @@ def test_fits_shuffle_only_the_fitted_key_and_one_number(spark, monkeypatch):
     found = {r.timestamp_date: r for r in daily.collect()}["20151231"]
     assert (found["_s"], found["_c"], found["_n"]) == (pytest.approx(0.25), 3, 3)
     assert (found.timestamp_month, found.timestamp_year) == ("201512", "2015")
+
+
+def test_effects_at_hand_are_not_looked_up_again(fitted):
+    _, model, _, validation = fitted
+    known = model.attach(validation, FINAL_SPEC.terms)
+    row = score_models(known, effects.AdditiveModel(model.mu), [FINAL_SPEC]).first()
+    assert (row.rmse_raw, row.rmse_clamped, row.pred_min, row.pred_max) == pytest.approx(EXPECTED["*final RMSE"], abs=1e-6)
